@@ -36,3 +36,9 @@ def copied_state(spark: SparkSession, t: LogTables, label: str) -> tuple[str, St
     run = new_run_dir(spark, label)
     store = StateStore(spark, f"{run}/state").seed(t.offsets(), t.journal())
     return run, store
+
+
+def materialize(spark: SparkSession, df, path: str):
+    """Write ``df`` to ``path`` and read it back, fixing its rows before the state they came from changes."""
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

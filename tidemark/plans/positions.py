@@ -9,7 +9,7 @@ from tidemark.functions.state import current_positions, retired_entries
 from tidemark.operators import positions as ops
 from tidemark.operators import ranges as rops
 from tidemark.operators import start as sops
-from tidemark.plans.common import copied_state, lookback, tables
+from tidemark.plans.common import copied_state, lookback, materialize, tables
 from tidemark.schemas import POSITION_KEY
 
 
@@ -106,8 +106,8 @@ def reset_offsets(spark: SparkSession, tables_dir: str, requests: DataFrame | No
                             F.col("auto_offset_reset").alias("policy"))
     requests = requests.cache()
     sops.require_topics(t.bounds(), [r["topic"] for r in requests.select("topic").distinct().collect()])
-    _run, store = copied_state(spark, t, "reset-offsets")
-    rows = sops.reset_offsets(t.bounds(), store.offsets.read(), requests).cache()
+    run, store = copied_state(spark, t, "reset-offsets")
+    rows = materialize(spark, sops.reset_offsets(t.bounds(), store.offsets.read(), requests), f"{run}/result")
     _append_positions(store, rows, "reset")
     return rows.select(*POSITION_KEY, "previous_offset", "next_offset")
 
@@ -115,8 +115,8 @@ def reset_offsets(spark: SparkSession, tables_dir: str, requests: DataFrame | No
 def clamp_expired_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raise expired positions to the earliest offset, appending a row only for those."""
     t = tables(spark, tables_dir)
-    _run, store = copied_state(spark, t, "clamp")
-    rows = sops.clamp_expired_offsets(t.bounds(), store.offsets.read()).cache()
+    run, store = copied_state(spark, t, "clamp")
+    rows = materialize(spark, sops.clamp_expired_offsets(t.bounds(), store.offsets.read()), f"{run}/result")
     _append_positions(store, rows, "clamp")
     return rows.select(*POSITION_KEY, "old_offset", "next_offset", "skipped")
 
@@ -132,9 +132,9 @@ def set_offsets(spark: SparkSession, tables_dir: str, updates: DataFrame | None
         updates = ops.positions_beyond_end(t.offsets(), t.bounds()).select(
             *POSITION_KEY, F.col("latest_offset").alias("next_offset")
         )
-    _run, store = copied_state(spark, t, "set-offsets")
+    run, store = copied_state(spark, t, "set-offsets")
     rows, _after = sops.set_offsets(store.offsets.read(), updates)
-    _append_positions(store, rows.cache(), "manual set")
+    _append_positions(store, materialize(spark, rows, f"{run}/result"), "manual set")
     return current_positions(store.offsets.read()).select(*POSITION_KEY, "next_offset")
 
 
@@ -145,8 +145,8 @@ def resolve_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``unknown_subscriptions`` and a consumer for them fails at start.
     """
     t = tables(spark, tables_dir)
-    _run, store = copied_state(spark, t, "resolve-start")
-    resolved = sops.resolve_start_offsets(t.groups(), t.bounds(), store.offsets.read()).cache()
+    run, store = copied_state(spark, t, "resolve-start")
+    resolved = materialize(spark, sops.resolve_start_offsets(t.groups(), t.bounds(), store.offsets.read()), f"{run}/result")
     store.offsets.append(sops.position_changes(resolved, "start"))
     return resolved.select(*POSITION_KEY, "start_offset", "action")
 
@@ -159,8 +159,8 @@ def rewind_group_to_time(spark: SparkSession, tables_dir: str, group_ids: list[s
     t = tables(spark, tables_dir)
     at = at if at is not None else lookback(t)
     groups = t.groups() if group_ids is None else t.groups().where(F.col("group_id").isin(group_ids))
-    _run, store = copied_state(spark, t, "rewind")
-    rows = sops.rewind_to_time(t.records(), t.bounds(), groups, store.offsets.read(), at).cache()
+    run, store = copied_state(spark, t, "rewind")
+    rows = materialize(spark, sops.rewind_to_time(t.records(), t.bounds(), groups, store.offsets.read(), at), f"{run}/result")
     _append_positions(store, rows, "rewind to time")
     return rows.select(*POSITION_KEY, "previous_offset", "next_offset")
 
@@ -168,8 +168,8 @@ def rewind_group_to_time(spark: SparkSession, tables_dir: str, group_ids: list[s
 def commit_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commit every group's retired ranges forward only, appending a row per changed position."""
     t = tables(spark, tables_dir)
-    _run, store = copied_state(spark, t, "commit")
-    rows = sops.commit_offsets(store.offsets.read(), retired_entries(store.journal.read())).cache()
+    run, store = copied_state(spark, t, "commit")
+    rows = materialize(spark, sops.commit_offsets(store.offsets.read(), retired_entries(store.journal.read())), f"{run}/result")
     _append_positions(store, rows.where("changed"), "commit")
     return rows.select(*POSITION_KEY, "next_offset", "changed")
 

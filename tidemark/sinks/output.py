@@ -16,8 +16,19 @@ from pyspark.sql.types import StructType
 from tidemark.sinks import files
 
 
-def write_batches(df: DataFrame, root: str) -> None:
-    """Write rows carrying a ``batch_key`` column, replacing those batches' folders."""
+def write_batches(df: DataFrame, root: str, batches: int | None = None) -> None:
+    """Write rows carrying a ``batch_key`` column, replacing those batches' folders.
+
+    Rows are first gathered by batch: a batch is capped per partition, so one task
+    holds it comfortably, and each batch becomes one file instead of one per task.
+    Given the number of batches, the writing tasks are fixed at up to four per core
+    so that many small batch folders are still written in parallel.
+    """
+    if batches:
+        slots = df.sparkSession.sparkContext.defaultParallelism * 4
+        df = df.repartition(max(1, min(batches, slots)), "batch_key")
+    else:
+        df = df.repartition("batch_key")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -16,6 +16,9 @@ rewrites the same folders, commits and retires.  Records below a partition's cur
 position are never processed again, so a redelivered micro-batch adds nothing.
 Several capped batches may share one Spark job (``batches_per_job``): each keeps its
 own key, ranges and folder, and the four steps still run in order for all of them.
+How much one micro-batch holds is set at the source (``maxOffsetsPerTrigger`` for
+Kafka, ``maxFilesPerTrigger`` for files); that also bounds the control rows (one per
+batch range) that reach the driver.
 Only control rows (one per batch range) reach the driver, never records.
 """
 
@@ -116,7 +119,7 @@ class JournaledConsumer:
     bounds: DataFrame
     output_root: str
     handler: Handler = text_records
-    batches_per_job: int = 256
+    batches_per_job: int = 4096
     crash_after: str | None = None
     positions: dict = field(default_factory=dict)
     seqs: dict = field(default_factory=dict)
@@ -179,12 +182,16 @@ class JournaledConsumer:
         # One row per partition of the group's topics: small enough to hold as control rows.
         rows = resolve_start_offsets(g, self.bounds, self._group_offsets()).collect()
         resolved = self.spark.createDataFrame(rows, RESOLVED_SCHEMA)
-        changes = position_changes(resolved, "start")
-        if any(r["position"] is None or r["position"] != r["start_offset"] for r in rows):
-            self.store.offsets.append(changes)
-        self.load_state()
+        changed = [r for r in rows if r["position"] is None or r["position"] != r["start_offset"]]
+        if changed:
+            self.store.offsets.append(position_changes(resolved, "start"))
+        top = self._group_journal().agg(F.max("seq")).first()[0]
+        self.journal_seq = int(top or 0)
         for r in rows:
-            self.positions[(r["topic"], r["partition"])] = r["start_offset"]
+            tp = (r["topic"], r["partition"])
+            self.positions[tp] = r["start_offset"]
+            moved = r["position"] is None or r["position"] != r["start_offset"]
+            self.seqs[tp] = (r["seq"] or 0) + 1 if moved else r["seq"]
         return resolved
 
     # -- one batch -------------------------------------------------------------------
@@ -233,7 +240,7 @@ class JournaledConsumer:
                 self._append_journal(ranges, PENDING)
                 self._crash("journal")
                 out = recs.where(F.col("slice").between(wave[0], wave[-1])).join(F.broadcast(slice_keys), "slice")
-                write_batches(self.handler(out.drop("floor", "slice")), self.output_root)
+                write_batches(self.handler(out.drop("floor", "slice")), self.output_root, len(wave))
                 self._crash("output")
                 self._commit(ranges, "commit")
                 self._crash("commit")
@@ -268,7 +275,8 @@ class JournaledConsumer:
         if expired:
             raise ExpiredRangeError(f"pending range below the earliest offset: {expired[0].asDict()}")
         hits = join_records_to_ranges(records, rdf).dropDuplicates(["batch_key", *RECORD_KEY])
-        write_batches(self.handler(hits.drop("from_offset", "until_offset")), self.output_root)
+        write_batches(self.handler(hits.drop("from_offset", "until_offset")), self.output_root,
+                      len({r[0] for r in ranges}))
         self._crash("output")
         self._commit(ranges, "recovered")
         self._crash("commit")

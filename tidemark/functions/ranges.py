@@ -60,7 +60,8 @@ def join_records_to_ranges(
     br = bucket_ranges(ranges, from_col, until_col)
     br = br.select(*[F.col(c).alias(f"__r_{c}") for c in br.columns])
     classes = br.select(*[F.col(f"__r_{c}").alias(c) for c in pc], F.col("__r___rc").alias("__rc")).distinct()
-    rec = records.join(classes, pc, "inner").withColumn(
+    src = records.withColumn("__rid", F.monotonically_increasing_id()) if how == "left_semi" else records
+    rec = src.join(classes, pc, "inner").withColumn(
         "__rb", F.floor(F.col("offset") / pow2("__rc")).cast("long")
     )
     cond = [F.col(c) == F.col(f"__r_{c}") for c in pc] + [
@@ -70,7 +71,8 @@ def join_records_to_ranges(
         F.col("offset") < F.col(f"__r_{until_col}"),
     ]
     if how == "left_semi":
-        return rec.join(br, cond, "left_semi").select(*records.columns)
+        # A record is probed once per length class of its partition; keep each input row once.
+        return rec.join(br, cond, "left_semi").dropDuplicates(["__rid"]).select(*records.columns)
     if how != "inner":
         raise ValueError("how must be 'inner' or 'left_semi'")
     return rec.join(br, cond, "inner").select(

@@ -171,3 +171,27 @@ def test_print_assigned_stream_only_assigned_partitions(spark, sf0001):
     df = consume.print_assigned_stream(spark, sf0001, assign)
     want = records_from(sf0001, {("shop.orders.v2", 1): 0, ("payments.ledger", 0): 1136200})
     assert rows_of(df.select(*COLS)) == want
+
+
+def test_per_partition_hook_sees_offset_order(spark, sf0001):
+    import pandas as pd
+
+    from tidemark.streaming.handlers import per_partition
+
+    def first_and_count(pdf: pd.DataFrame) -> pd.DataFrame:
+        assert pdf["offset"].is_monotonic_increasing
+        return pd.DataFrame({
+            "batch_key": [pdf["batch_key"].iloc[0]], "topic": [pdf["topic"].iloc[0]],
+            "partition": [int(pdf["partition"].iloc[0])], "first": [int(pdf["offset"].iloc[0])], "n": [len(pdf)],
+        })
+
+    t = LogTables(spark, sf0001)
+    run, store = copied_state(spark, t, "hook")
+    cfg = GroupConfig.from_table(t.groups(), GROUP)
+    schema = "batch_key string, topic string, partition int, first long, n long"
+    c = JournaledConsumer(spark, cfg, store, t.bounds(), f"{run}/output", handler=per_partition(first_and_count, schema))
+    c.resolve_start(t.groups())
+    c.process(t.records())
+    out = spark.read.schema(schema).parquet(f"{run}/output")
+    assert out.agg(F.sum("n")).first()[0] == len(records_from(sf0001, starts(sf0001, GROUP)))
+    assert out.agg(F.max("n")).first()[0] <= cfg.cap

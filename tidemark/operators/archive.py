@@ -17,8 +17,14 @@ from tidemark.schemas import PARTITION_KEY, RECORD_KEY
 
 
 def unique_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); rows sharing these are identical copies."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset); rows sharing these are identical copies.
+
+    Because copies are identical, ``distinct`` over any projection that keeps the
+    coordinates is the same de-duplication.  It runs as a hash aggregate with every
+    column in the key (binary included); project to what a query needs first, such
+    as byte lengths and null flags instead of payloads.
+    """
+    return records.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -147,10 +153,13 @@ def compact_topic(records: DataFrame, topic: str) -> DataFrame:
 
 def tombstone_keys(records: DataFrame) -> DataFrame:
     """Keys whose latest record in a partition is a deletion marker, with when that happened."""
-    rec = unique_records(records.select(*RECORD_KEY, "key", "value", "timestamp")).where(F.col("key").isNotNull())
+    rec = unique_records(
+        records.where(F.col("key").isNotNull()).select(
+            *RECORD_KEY, "key", "timestamp", F.col("value").isNull().alias("tomb"))
+    )
     per = rec.groupBy("topic", "partition", "key").agg(
-        F.max(F.struct("offset", "timestamp", F.col("value").isNull().alias("tomb"))).alias("w"),
-        F.count_if(F.col("value").isNotNull()).alias("earlier_values"),
+        F.max(F.struct("offset", "timestamp", "tomb")).alias("w"),
+        F.count_if(~F.col("tomb")).alias("earlier_values"),
     )
     return per.where(F.col("w.tomb")).select(
         "topic", "partition", "key",
@@ -178,13 +187,14 @@ def utf8_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def record_size_stats(records: DataFrame) -> DataFrame:
     """Per topic: records, null/empty payloads, null keys and payload byte figures."""
-    rec = unique_records(records.select(*RECORD_KEY, "key", "value"))
-    n = byte_length("value")
+    rec = unique_records(records.select(
+        *RECORD_KEY, F.col("key").isNull().alias("null_key"), byte_length("value").alias("n")))
+    n = F.col("n")
     return rec.groupBy("topic").agg(
         F.count("*").alias("records"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(n.isNull()).alias("null_values"),
         F.count_if(n == 0).alias("empty_values"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
+        F.count_if(F.col("null_key")).alias("null_keys"),
         F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("value_bytes"),
         F.max(n).alias("max_value_bytes"),
         F.avg(n).alias("avg_value_bytes"),

@@ -71,11 +71,11 @@ def expired_pending_ranges(journal: DataFrame, bounds: DataFrame) -> DataFrame:
 def pending_range_summary(journal: DataFrame, records: DataFrame) -> DataFrame:
     """Per pending range holding archived records: their count, offsets and payload bytes."""
     pend = pending_entries(journal).select(*ENTRY_KEY)
-    rec = records.select(*RECORD_KEY, "value").dropDuplicates(RECORD_KEY)
+    rec = records.select(*RECORD_KEY, byte_length("value").alias("n")).distinct()
     hits = join_records_to_ranges(rec, pend)
     return hits.groupBy(*ENTRY_KEY).agg(
         F.count("*").alias("n_records"),
-        F.coalesce(F.sum(byte_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("value_bytes"),
     )
 
 
@@ -190,7 +190,7 @@ def duplicate_deliveries(journal: DataFrame, records: DataFrame) -> DataFrame:
     multi = events.where((F.col("depth") >= 2) & F.col("next_pos").isNotNull()).select(
         *keys, F.col("pos").alias("from_offset"), F.col("next_pos").alias("until_offset"), "depth"
     )
-    rec = records.select(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+    rec = records.select(*RECORD_KEY).distinct()
     hits = join_records_to_ranges(rec, multi)
     return hits.groupBy(*keys).agg(
         F.count("*").alias("records"), F.sum(F.col("depth") - 1).cast("long").alias("extra")

@@ -99,12 +99,13 @@ def valid_closed_requests(requests: DataFrame, bounds: DataFrame) -> DataFrame:
 def read_requested_ranges(requests: DataFrame, bounds: DataFrame, records: DataFrame) -> DataFrame:
     """All records inside valid replay requests, each once, with how many requests cover it."""
     valid = valid_closed_requests(requests, bounds)
-    rec = records.dropDuplicates(RECORD_KEY)
-    hits = join_records_to_ranges(rec.select(*RECORD_KEY), valid)
+    hits = join_records_to_ranges(records.select(*RECORD_KEY).distinct(), valid)
     counts = hits.groupBy(*RECORD_KEY).agg(F.count("*").alias("requests"))
-    return rec.join(counts, RECORD_KEY, "inner").select(
-        *RECORD_KEY, decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "requests"
-    )
+    # Only requested records are fetched and decoded; copies are identical, so any one serves.
+    wanted = join_records_to_ranges(records, valid, how="left_semi").select(
+        *RECORD_KEY, decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
+    ).distinct()
+    return wanted.join(counts, RECORD_KEY, "inner").select(*RECORD_KEY, "key", "value", "requests")
 
 
 def ranges_frame(spark: SparkSession, ranges: list[tuple]) -> DataFrame:
@@ -133,4 +134,4 @@ def read_offset_ranges(records: DataFrame, ranges: list[tuple], spark: SparkSess
         c = (F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= lo) & (F.col("offset") < hi)
         pushed = c if pushed is None else (pushed | c)
     rec = records.where(pushed)
-    return join_records_to_ranges(rec, F.broadcast(r), how="left_semi").dropDuplicates(RECORD_KEY)
+    return join_records_to_ranges(rec, F.broadcast(r), how="left_semi").distinct()

@@ -34,7 +34,7 @@ def approx_hot_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     would bias the hottest keys past the error bound); per-key counts are then
     combined map-side, so a key with a third of all rows costs no more than any other.
     """
-    rec = records.select(*RECORD_KEY, "key").dropDuplicates(RECORD_KEY)
+    rec = records.select(*RECORD_KEY, "key").distinct()
     totals = rec.groupBy("topic").agg(F.count("*").alias("__total"))
     counts = rec.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count("*").alias("__n"))
     return counts.join(totals, "topic").where(F.col("__n") >= F.col("__total") * F.lit(min_share)).select(
@@ -44,7 +44,7 @@ def approx_hot_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def approx_record_size_quantiles(records: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile payload size per topic."""
-    rec = records.select(*RECORD_KEY, byte_length("value").alias("n")).dropDuplicates(RECORD_KEY)
+    rec = records.select(*RECORD_KEY, byte_length("value").alias("n")).distinct()
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return rec.where(F.col("n").isNotNull()).groupBy("topic").agg(q.alias("q")).select(
         "topic",

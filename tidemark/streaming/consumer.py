@@ -209,7 +209,7 @@ class JournaledConsumer:
             records.where(F.col("topic").isin(self.config.topics))
             .join(self._floors(), PARTITION_KEY, "inner")
             .where(F.col("offset") >= F.col("floor"))
-            .dropDuplicates(RECORD_KEY)
+            .distinct()
             .withColumn("slice", F.floor((F.col("offset") - F.col("floor")) / F.lit(cap)).cast("long"))
         )
         recs = recs.persist()
@@ -274,8 +274,8 @@ class JournaledConsumer:
         ).take(1)
         if expired:
             raise ExpiredRangeError(f"pending range below the earliest offset: {expired[0].asDict()}")
-        hits = join_records_to_ranges(records, rdf).dropDuplicates(["batch_key", *RECORD_KEY])
-        write_batches(self.handler(hits.drop("from_offset", "until_offset")), self.output_root,
+        hits = join_records_to_ranges(records, rdf).drop("from_offset", "until_offset").distinct()
+        write_batches(self.handler(hits), self.output_root,
                       len({r[0] for r in ranges}))
         self._crash("output")
         self._commit(ranges, "recovered")

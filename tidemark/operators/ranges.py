@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -12,6 +12,8 @@ from tidemark.functions.text import decode_utf8
 from tidemark.schemas import PARTITION_KEY, POSITION_KEY, RECORD_KEY
 
 SLICE_CHUNK = 4096
+# Up to this many caller ranges also become a literal scan filter; longer lists rely on the join.
+PUSHED_RANGES = 64
 
 
 def batch_cap(groups: DataFrame) -> DataFrame:
@@ -74,12 +76,17 @@ def validate_range_requests(requests: DataFrame, bounds: DataFrame) -> DataFrame
         .when(u.isNotNull() & (u == F.col("from_offset")), "empty")
         .otherwise("valid")
     )
-    same = Window.partitionBy("topic", "partition", "from_offset", "until_offset")
-    first_two = F.array_sort(F.collect_list("request_id").over(same))
     r = r.withColumn("verdict", verdict)
-    # Requests that repeat one another are few per key; the window sees one key's repeats.
-    r = r.withColumn("__ids", F.slice(first_two, 1, 2))
-    dup = F.when(F.col("__ids")[0] != F.col("request_id"), F.col("__ids")[0]).otherwise(F.get(F.col("__ids"), 1))
+    # The smallest other identical request: the smallest id of the key, or for that
+    # request itself the second smallest.  Two hash aggregates, however often a
+    # request was repeated (null ends compare equal in grouping).
+    key = ["topic", "partition", "from_offset", "until_offset"]
+    first = requests.groupBy(*key).agg(F.min("request_id").alias("__first"))
+    second = requests.join(first, key, "inner").where(F.col("request_id") != F.col("__first")) \
+        .groupBy(*key).agg(F.min("request_id").alias("__second"))
+    ids = first.join(second, key, "left")
+    r = r.join(ids, [r[k].eqNullSafe(ids[k]) for k in key], "left")
+    dup = F.when(F.col("__first") != F.col("request_id"), F.col("__first")).otherwise(F.col("__second"))
     return r.select("request_id", "verdict", dup.alias("duplicate_of"))
 
 
@@ -129,9 +136,11 @@ def read_offset_ranges(records: DataFrame, ranges: list[tuple], spark: SparkSess
     live = [(t, p, lo, hi) for t, p, lo, hi in ranges if lo < hi]
     if not live:
         return records.limit(0)
-    pushed = None
-    for t, p, lo, hi in live:
-        c = (F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= lo) & (F.col("offset") < hi)
-        pushed = c if pushed is None else (pushed | c)
-    rec = records.where(pushed)
+    rec = records
+    if len(live) <= PUSHED_RANGES:
+        pushed = None
+        for t, p, lo, hi in live:
+            c = (F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= lo) & (F.col("offset") < hi)
+            pushed = c if pushed is None else (pushed | c)
+        rec = records.where(pushed)
     return join_records_to_ranges(rec, F.broadcast(r), how="left_semi").distinct()

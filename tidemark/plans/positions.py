@@ -148,6 +148,8 @@ def resolve_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, store = copied_state(spark, t, "resolve-start")
     resolved = materialize(spark, sops.resolve_start_offsets(t.groups(), t.bounds(), store.offsets.read()), f"{run}/result")
     store.offsets.append(sops.position_changes(resolved, "start"))
+    # Groups left out because they subscribe to a topic the broker lacks.
+    sops.unknown_subscriptions(t.groups(), t.topics(), t.bounds()).write.parquet(f"{run}/unknown_subscriptions")
     return resolved.select(*POSITION_KEY, "start_offset", "action")
 
 

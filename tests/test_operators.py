@@ -167,3 +167,23 @@ def test_kafka_options_are_well_formed():
     r = kafka.range_read_options("b:9092", [("t", 0, 0, 10), ("t", 0, 5, 15), ("t", 1, 0, 1)])
     assert r["startingOffsets"] == '{"t": {"0": 0, "1": 0}}'
     assert r["endingOffsets"] == '{"t": {"0": 15, "1": 1}}'
+
+
+def test_out_of_order_counts_match_brute_force_across_leaves(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    seq = 0
+    for i in range(300):
+        f = rnd.randint(0, 200) * 10
+        seq += rnd.randint(1, 3)
+        rows.append(("g", f"b{i}", "t", i % 2, f, f + 10, 2, seq))
+    j = journal(spark, rows)
+    got = {(r["batch_key"]): r["overtaken_by"] for r in jops.out_of_order_completions(j, leaf=8).collect()}
+    want = {}
+    for a in rows:
+        n = sum(1 for b in rows if b[3] == a[3] and b[4] > a[4] and b[7] < a[7])
+        if n:
+            want[a[1]] = n
+    assert got == want

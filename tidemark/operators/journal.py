@@ -231,20 +231,65 @@ def _count_overtakers(pdf: pd.DataFrame) -> pd.DataFrame:
                 r += r & -r
         i = j
     out = pdf.assign(overtaken_by=result)
-    return out[out["overtaken_by"] > 0]
+    return out[out["overtaken_by"] > 0][[
+        "group_id", "batch_key", "topic", "partition", "from_offset", "until_offset", "done_seq", "overtaken_by"]]
 
 
-def out_of_order_completions(journal: DataFrame) -> DataFrame:
+DONE_LEAF = 1024
+
+
+def out_of_order_completions(journal: DataFrame, leaf: int = DONE_LEAF) -> DataFrame:
     """Retired ranges that finished after a later range of the same partition had finished.
 
-    Counting dominated pairs needs an ordered structure; it runs per group partition
-    over the retired ranges (one row per batch range, not per record) in a Fenwick
-    tree, O(n log n), without materialising pairs.
+    For each retired non-empty entry ``a``: how many entries ``b`` of its group
+    partition have ``from_b > from_a`` and ``done_b < done_a`` (``done`` = the seq of
+    its first retire row).  Counting dominated pairs is done without pairs and
+    without putting a group partition in one task:
+
+    * done seqs are cut into leaves of ``leaf`` seqs; pairs inside one leaf are
+      counted in pandas per (group partition, leaf), a group bounded by the leaf width;
+    * for pairs in earlier leaves, the leaves before ``a``'s are covered by at most
+      one dyadic node per level; every entry is a member of one node per level, and
+      in each node the members with a larger start are counted by a bucketed prefix
+      count over ``from_offset`` (``functions.scan``).
     """
     entries = retired_entries(journal, non_empty=True).select(*ENTRY_KEY)
     done = journal.where(F.col("status") == RETIRED).groupBy(*ENTRY_KEY).agg(F.min("seq").alias("done_seq"))
-    e = entries.join(done, ENTRY_KEY, "inner")
-    return e.groupBy(*POSITION_KEY).applyInPandas(_count_overtakers, _OOO_SCHEMA)
+    e = entries.join(done, ENTRY_KEY, "inner").withColumn("__leaf", F.floor(F.col("done_seq") / leaf).cast("long"))
+
+    local = e.groupBy(*POSITION_KEY, "__leaf").applyInPandas(_count_overtakers_all, _OOO_SCHEMA)
+
+    levels = e.groupBy(*POSITION_KEY).agg(
+        F.coalesce(F.length(F.bin(F.max("__leaf"))), F.lit(1)).alias("__levels")
+    )
+    e2 = e.join(levels, POSITION_KEY, "inner")
+    node_cols = [*POSITION_KEY, "__h", "__k"]
+    members = e2.withColumn("__h", F.explode(F.sequence(F.lit(0), F.col("__levels")))).select(
+        *POSITION_KEY, "__h", F.expr("shiftright(__leaf, __h)").alias("__k"), "from_offset",
+        F.lit(0).alias("__q"), F.lit(1).alias("__w"), F.lit(None).cast("string").alias("__id"),
+    )
+    entry_id = F.concat_ws("|", "batch_key", F.col("from_offset").cast("string"), F.col("until_offset").cast("string"))
+    queries = e2.withColumn("__h", F.explode(F.sequence(F.lit(0), F.col("__levels")))).where(
+        F.expr("(shiftright(__leaf, __h) & 1) = 1")
+    ).select(
+        *POSITION_KEY, "__h", F.expr("shiftright(__leaf, __h) - 1").alias("__k"), "from_offset",
+        F.lit(1).alias("__q"), F.lit(0).alias("__w"), entry_id.alias("__id"),
+    )
+    rows = members.unionByName(queries)
+    # Descending by start, queries before members at an equal start: the exclusive
+    # prefix sum at a query counts the members that start strictly later.
+    rows = prefix_scan(rows, node_cols, ["from_offset", "__q"], "__w", "__later", how="sum", descending=True)
+    cross = rows.where(F.col("__q") == 1).groupBy(*POSITION_KEY, "__id").agg(F.sum("__later").alias("__cross"))
+
+    e_id = e.withColumn("__id", entry_id)
+    loc = local.withColumn("__id", entry_id).select(*POSITION_KEY, "__id", F.col("overtaken_by").alias("__local"))
+    out = e_id.join(loc, [*POSITION_KEY, "__id"], "left").join(cross, [*POSITION_KEY, "__id"], "left")
+    total = (F.coalesce("__local", F.lit(0)) + F.coalesce("__cross", F.lit(0))).cast("long")
+    return out.select(*ENTRY_KEY, "done_seq", total.alias("overtaken_by")).where(F.col("overtaken_by") > 0)
+
+
+def _count_overtakers_all(pdf: pd.DataFrame) -> pd.DataFrame:
+    return _count_overtakers(pdf.drop(columns=["__leaf"]))
 
 
 def recovery_plan(journal: DataFrame, offsets: DataFrame, manifest: DataFrame, bounds: DataFrame) -> DataFrame:

@@ -59,7 +59,11 @@ def join_records_to_ranges(
     range_cols = [c for c in ranges.columns if c not in pc]
     br = bucket_ranges(ranges, from_col, until_col)
     br = br.select(*[F.col(c).alias(f"__r_{c}") for c in br.columns])
-    classes = br.select(*[F.col(f"__r_{c}").alias(c) for c in pc], F.col("__r___rc").alias("__rc")).distinct()
+    # At most one row per partition and length class (63 classes): a proven bound, so
+    # records pick up their classes map-side, never shuffled by partition.
+    classes = F.broadcast(
+        br.select(*[F.col(f"__r_{c}").alias(c) for c in pc], F.col("__r___rc").alias("__rc")).distinct()
+    )
     src = records.withColumn("__rid", F.monotonically_increasing_id()) if how == "left_semi" else records
     rec = src.join(classes, pc, "inner").withColumn(
         "__rb", F.floor(F.col("offset") / pow2("__rc")).cast("long")

@@ -56,24 +56,35 @@ def prefix_scan(
     frame = w_local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     w_carry = Window.partitionBy(*keys).orderBy(F.col(_B).desc() if descending else F.col(_B).asc())
 
+    # The summary is taken after the in-bucket window and reads its column, so it
+    # comes from the same subtree as the rows: one shuffle of the input serves both.
     if how == "last":
-        local = F.lag("__scan_v").over(w_local)
-        first_in_bucket = F.lag(F.lit(1)).over(w_local).isNull()
+        d = d.withColumn("__scan_l", F.lag("__scan_v").over(w_local)).withColumn(
+            "__scan_f", F.lag(F.lit(1)).over(w_local).isNull()
+        )
+        last_of = F.min_by if descending else F.max_by
         summary = d.groupBy(*keys, _B).agg(
-            (F.min_by if descending else F.max_by)("__scan_v", F.struct(*order)).alias("__scan_s")
+            last_of(F.struct("__scan_v", "__scan_f"), F.struct(*order)).getField("__scan_v").alias("__scan_s")
         )
         carry = summary.select(*keys, _B, F.lag("__scan_s").over(w_carry).alias("__scan_c"))
-        d = d.withColumn("__scan_l", local).withColumn("__scan_f", first_in_bucket)
         res = F.when(F.col("__scan_f"), F.col("__scan_c")).otherwise(F.col("__scan_l"))
     else:
         agg = {"max": F.max, "min": F.min, "sum": F.sum}[how]
-        summary = d.groupBy(*keys, _B).agg(agg("__scan_v").alias("__scan_s"))
+        d = d.withColumn("__scan_l", agg("__scan_v").over(frame))
+        if how == "sum":
+            last_of = F.min_by if descending else F.max_by
+            upto = F.col("__scan_l") if inclusive else F.coalesce("__scan_l", F.lit(0)) + F.coalesce("__scan_v", F.lit(0))
+            bucket_total = last_of(upto, F.struct(*order))
+        elif how == "max":
+            bucket_total = F.max(F.greatest("__scan_l", "__scan_v"))
+        else:
+            bucket_total = F.min(F.least("__scan_l", "__scan_v"))
+        summary = d.groupBy(*keys, _B).agg(bucket_total.alias("__scan_s"))
         carry = summary.select(
             *keys,
             _B,
             agg("__scan_s").over(w_carry.rowsBetween(Window.unboundedPreceding, -1)).alias("__scan_c"),
         )
-        d = d.withColumn("__scan_l", agg("__scan_v").over(frame))
         if how == "sum":
             res = F.coalesce(F.col("__scan_l"), F.lit(0)) + F.coalesce(F.col("__scan_c"), F.lit(0))
         elif how == "max":

@@ -127,3 +127,55 @@ def commit_rate_hourly(offsets: DataFrame) -> DataFrame:
     return h.groupBy("group_id", "topic", F.date_trunc("hour", "committed_at").alias("hour")).agg(
         F.count("*").alias("commits"), F.sum(adv).cast("long").alias("advanced")
     )
+
+
+def next_record_at_or_after(records: DataFrame, points: DataFrame, keys: list[str], at: str) -> DataFrame:
+    """For each row of ``points``, the first archived record of its partition at or after offset ``at``.
+
+    An as-of lookup as an ordered scan: points and record offsets are merged and
+    scanned from the highest offset down, so each point picks up the smallest record
+    offset at or above it (``__next``: struct of offset and timestamp, null if none).
+    Point rows keep their other columns.
+    """
+    rec = records.select(*PARTITION_KEY, "offset", "timestamp").distinct().select(
+        *PARTITION_KEY, "offset", F.lit(1).alias("__rec"), F.struct("offset", "timestamp").alias("__v"),
+        *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in keys if c not in PARTITION_KEY],
+    )
+    pts = points.select(
+        *PARTITION_KEY, F.col(at).alias("offset"), F.lit(0).alias("__rec"),
+        F.lit(None).cast("struct<offset:bigint,timestamp:timestamp>").alias("__v"),
+        *[c for c in keys if c not in PARTITION_KEY],
+    )
+    # Descending by offset, records before points at an equal offset.
+    both = prefix_scan(rec.unionByName(pts), PARTITION_KEY, ["offset", "__rec"], "__v", "__next", how="min", descending=True)
+    found = both.where(F.col("__rec") == 0).drop("__rec", "__v").withColumnRenamed("offset", at)
+    return points.join(found.select(*keys, "__next"), keys, "left")
+
+
+def retention_risk(offsets: DataFrame, bounds: DataFrame, topics: DataFrame, records: DataFrame) -> DataFrame:
+    """Per group partition with unread records: hours until retention deletes the next unread one.
+
+    Only topics cleaned by deletion with a finite retention count.  The next unread
+    record is the first archived record at or after max(position, earliest offset);
+    its timestamp plus the topic's retention is when it goes.  Negative hours mean
+    retention is already due; the earliest offset will move past the position on the
+    broker's next cleanup and the consumer will skip records.
+    """
+    p = _with_bounds(offsets, bounds)
+    p = p.withColumn("__start", F.greatest("next_offset", "earliest_offset")).where(
+        F.col("__start") < F.col("latest_offset")
+    )
+    cfg = topics.where((F.col("cleanup_policy") == "delete") & (F.col("retention_hours") >= 0)).select(
+        "topic", "retention_hours"
+    )
+    p = p.join(F.broadcast(cfg), "topic", "inner")  # one row per configured topic
+    n = next_record_at_or_after(records, p, POSITION_KEY, "__start")
+    oldest = F.col("__next.timestamp")
+    expires = oldest + F.make_dt_interval(hours=F.col("retention_hours"))
+    left_h = (F.unix_micros(expires) - F.unix_micros("observed_at")) / F.lit(3600 * 1_000_000.0)
+    return n.select(
+        *POSITION_KEY, "next_offset",
+        (F.col("latest_offset") - F.col("__start")).alias("backlog"),
+        oldest.alias("oldest_unread_at"), "retention_hours",
+        expires.alias("expires_at"), left_h.alias("hours_left"),
+    )

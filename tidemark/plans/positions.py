@@ -179,3 +179,9 @@ def commit_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_limited_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     return rops.rate_limited_ranges(t.groups(), t.bounds(), t.offsets())
+
+
+def retention_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours left before retention deletes each group partition's next unread record."""
+    t = tables(spark, tables_dir)
+    return ops.retention_risk(t.offsets(), t.bounds(), t.topics(), t.records())

@@ -213,33 +213,36 @@ class JournaledConsumer:
             .withColumn("slice", F.floor((F.col("offset") - F.col("floor")) / F.lit(cap)).cast("long"))
         )
         recs = recs.persist()
+        part_top = recs.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("end"))
+        ctl = recs.groupBy(*PARTITION_KEY, "floor", "slice").agg(F.count("*").alias("n")).join(
+            part_top, PARTITION_KEY
+        ).select(
+            "slice", *PARTITION_KEY,
+            (F.col("floor") + F.col("slice") * cap).alias("lo"),
+            F.least(F.col("floor") + (F.col("slice") + 1) * cap, F.col("end")).alias("hi"),
+        ).persist()
         try:
-            ctl = recs.groupBy(*PARTITION_KEY, "floor", "slice").agg(F.max("offset").alias("top"))
-            part_top = recs.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("end"))
-            ctl_rows = ctl.join(part_top, PARTITION_KEY).select(
-                "slice", *PARTITION_KEY,
-                (F.col("floor") + F.col("slice") * cap).alias("lo"),
-                F.least(F.col("floor") + (F.col("slice") + 1) * cap, F.col("end")).alias("hi"),
-            ).collect()
-            if not ctl_rows:
+            first, last = ctl.agg(F.min("slice"), F.max("slice")).first()
+            if first is None:
                 return 0
-            by_slice: dict = {}
-            for r in ctl_rows:
-                by_slice.setdefault(r["slice"], []).append((r["topic"], r["partition"], r["lo"], r["hi"]))
-            slices = sorted(by_slice)
             written = 0
-            for i in range(0, len(slices), self.batches_per_job):
-                wave = slices[i:i + self.batches_per_job]
-                ranges = []
-                for s in wave:
-                    key = batch_key(self.config.group_id, by_slice[s])
-                    ranges.extend((key, t, p, lo, hi) for t, p, lo, hi in sorted(by_slice[s]))
-                slice_keys = self.spark.createDataFrame(
-                    [(s, batch_key(self.config.group_id, by_slice[s])) for s in wave], "slice long, batch_key string"
-                )
+            # Control rows (one per batch range) are collected one wave at a time, so the
+            # driver holds at most ``batches_per_job`` batches however long the backlog.
+            for lo_slice in range(first, last + 1, self.batches_per_job):
+                hi_slice = lo_slice + self.batches_per_job - 1
+                rows = ctl.where(F.col("slice").between(lo_slice, hi_slice)).collect()
+                if not rows:
+                    continue
+                by_slice: dict = {}
+                for r in rows:
+                    by_slice.setdefault(r["slice"], []).append((r["topic"], r["partition"], r["lo"], r["hi"]))
+                wave = sorted(by_slice)
+                keys = {sl: batch_key(self.config.group_id, by_slice[sl]) for sl in wave}
+                ranges = [(keys[sl], t, p, a, b) for sl in wave for t, p, a, b in sorted(by_slice[sl])]
+                slice_keys = self.spark.createDataFrame(list(keys.items()), "slice long, batch_key string")
                 self._append_journal(ranges, PENDING)
                 self._crash("journal")
-                out = recs.where(F.col("slice").between(wave[0], wave[-1])).join(F.broadcast(slice_keys), "slice")
+                out = recs.where(F.col("slice").between(lo_slice, hi_slice)).join(F.broadcast(slice_keys), "slice")
                 write_batches(self.handler(out.drop("floor", "slice")), self.output_root, len(wave))
                 self._crash("output")
                 self._commit(ranges, "commit")
@@ -249,6 +252,7 @@ class JournaledConsumer:
                 written += len(wave)
             return written
         finally:
+            ctl.unpersist()
             recs.unpersist()
 
     # -- recovery ------------------------------------------------------------------

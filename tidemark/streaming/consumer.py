@@ -38,7 +38,7 @@ from tidemark.functions.ranges import join_records_to_ranges
 from tidemark.functions.state import PENDING, RETIRED, current_positions, pending_entries
 from tidemark.functions.text import decode_utf8
 from tidemark.operators.start import UnknownTopicError, position_changes, resolve_start_offsets
-from tidemark.schemas import PARTITION_KEY, RECORD_KEY
+from tidemark.schemas import PARTITION_KEY
 from tidemark.sinks.output import write_batches
 from tidemark.sinks.state import StateStore
 

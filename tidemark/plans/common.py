@@ -31,10 +31,16 @@ def lookback(t: LogTables, hours: float = DEFAULT_LOOKBACK_HOURS) -> _dt.datetim
     return snapshot_time(t) - _dt.timedelta(hours=hours)
 
 
-def copied_state(spark: SparkSession, t: LogTables, label: str) -> tuple[str, StateStore]:
-    """A run folder with a working copy of the position history and journal."""
+def copied_state(
+    spark: SparkSession, t: LogTables, label: str, journal: bool = True, offsets: bool = True
+) -> tuple[str, StateStore]:
+    """A run folder with working copies of the state tables the job touches."""
     run = new_run_dir(spark, label)
-    store = StateStore(spark, f"{run}/state").seed(t.offsets(), t.journal())
+    store = StateStore(spark, f"{run}/state")
+    if offsets:
+        store.offsets.seed(t.offsets())
+    if journal:
+        store.journal.seed(t.journal())
     return run, store
 
 

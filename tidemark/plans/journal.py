@@ -19,7 +19,7 @@ def journal_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a working copy of the journal by its pending entries; return the new table."""
     t = tables(spark, tables_dir)
-    _run, store = copied_state(spark, t, "compact-journal")
+    _run, store = copied_state(spark, t, "compact-journal", offsets=False)
     store.journal.replace(ops.compact_journal(store.journal.read()))
     return store.journal.read().select(*ENTRY_KEY, "status", "seq", "written_at")
 

@@ -63,7 +63,7 @@ def commit_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a working copy of the position history by its current rows; return the new table."""
     t = tables(spark, tables_dir)
-    _run, store = copied_state(spark, t, "compact-offsets")
+    _run, store = copied_state(spark, t, "compact-offsets", journal=False)
     store.offsets.replace(ops.compact_offsets(store.offsets.read()))
     return store.offsets.read().select(*POSITION_KEY, "next_offset", "seq", "committed_at", "metadata")
 
@@ -106,7 +106,7 @@ def reset_offsets(spark: SparkSession, tables_dir: str, requests: DataFrame | No
                             F.col("auto_offset_reset").alias("policy"))
     requests = requests.cache()
     sops.require_topics(t.bounds(), [r["topic"] for r in requests.select("topic").distinct().collect()])
-    run, store = copied_state(spark, t, "reset-offsets")
+    run, store = copied_state(spark, t, "reset-offsets", journal=False)
     rows = materialize(spark, sops.reset_offsets(t.bounds(), store.offsets.read(), requests), f"{run}/result")
     _append_positions(store, rows, "reset")
     return rows.select(*POSITION_KEY, "previous_offset", "next_offset")
@@ -115,7 +115,7 @@ def reset_offsets(spark: SparkSession, tables_dir: str, requests: DataFrame | No
 def clamp_expired_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raise expired positions to the earliest offset, appending a row only for those."""
     t = tables(spark, tables_dir)
-    run, store = copied_state(spark, t, "clamp")
+    run, store = copied_state(spark, t, "clamp", journal=False)
     rows = materialize(spark, sops.clamp_expired_offsets(t.bounds(), store.offsets.read()), f"{run}/result")
     _append_positions(store, rows, "clamp")
     return rows.select(*POSITION_KEY, "old_offset", "next_offset", "skipped")
@@ -132,7 +132,7 @@ def set_offsets(spark: SparkSession, tables_dir: str, updates: DataFrame | None
         updates = ops.positions_beyond_end(t.offsets(), t.bounds()).select(
             *POSITION_KEY, F.col("latest_offset").alias("next_offset")
         )
-    run, store = copied_state(spark, t, "set-offsets")
+    run, store = copied_state(spark, t, "set-offsets", journal=False)
     rows, _after = sops.set_offsets(store.offsets.read(), updates)
     _append_positions(store, materialize(spark, rows, f"{run}/result"), "manual set")
     return current_positions(store.offsets.read()).select(*POSITION_KEY, "next_offset")
@@ -145,7 +145,7 @@ def resolve_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``unknown_subscriptions`` and a consumer for them fails at start.
     """
     t = tables(spark, tables_dir)
-    run, store = copied_state(spark, t, "resolve-start")
+    run, store = copied_state(spark, t, "resolve-start", journal=False)
     resolved = materialize(spark, sops.resolve_start_offsets(t.groups(), t.bounds(), store.offsets.read()), f"{run}/result")
     store.offsets.append(sops.position_changes(resolved, "start"))
     # Groups left out because they subscribe to a topic the broker lacks.
@@ -161,7 +161,7 @@ def rewind_group_to_time(spark: SparkSession, tables_dir: str, group_ids: list[s
     t = tables(spark, tables_dir)
     at = at if at is not None else lookback(t)
     groups = t.groups() if group_ids is None else t.groups().where(F.col("group_id").isin(group_ids))
-    run, store = copied_state(spark, t, "rewind")
+    run, store = copied_state(spark, t, "rewind", journal=False)
     rows = materialize(spark, sops.rewind_to_time(t.records(), t.bounds(), groups, store.offsets.read(), at), f"{run}/result")
     _append_positions(store, rows, "rewind to time")
     return rows.select(*POSITION_KEY, "previous_offset", "next_offset")

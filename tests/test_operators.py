@@ -187,3 +187,19 @@ def test_out_of_order_counts_match_brute_force_across_leaves(spark):
         if n:
             want[a[1]] = n
     assert got == want
+
+
+def test_range_read_pushes_offsets_to_the_scan_and_broadcasts_ranges(spark, sf0001):
+    from tidemark.sources.tables import LogTables
+
+    recs = LogTables(spark, sf0001).records()
+    df = rops.read_offset_ranges(recs, [("shop.orders.v2", 0, 100, 110), ("shop.orders.v2", 1, 0, 1)], spark)
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    plan = buf.getvalue()
+    assert "GreaterThanOrEqual(offset,100)" in plan and "LessThan(offset,110)" in plan
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

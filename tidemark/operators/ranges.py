@@ -105,14 +105,11 @@ def valid_closed_requests(requests: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def read_requested_ranges(requests: DataFrame, bounds: DataFrame, records: DataFrame) -> DataFrame:
     """All records inside valid replay requests, each once, with how many requests cover it."""
-    valid = valid_closed_requests(requests, bounds)
-    hits = join_records_to_ranges(records.select(*RECORD_KEY).distinct(), valid)
-    counts = hits.groupBy(*RECORD_KEY).agg(F.count("*").alias("requests"))
-    # Only requested records are fetched and decoded; copies are identical, so any one serves.
-    wanted = join_records_to_ranges(records, valid, how="left_semi").select(
-        *RECORD_KEY, decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
-    ).distinct()
-    return wanted.join(counts, RECORD_KEY, "inner").select(*RECORD_KEY, "key", "value", "requests")
+    valid = valid_closed_requests(requests, bounds).select(*PARTITION_KEY, "from_offset", "until_offset", "request_id")
+    rec = records.select(*RECORD_KEY, decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
+    hits = join_records_to_ranges(rec, valid)
+    # One scan: copies of a record meet the same requests, so distinct request ids count each once.
+    return hits.groupBy(*RECORD_KEY, "key", "value").agg(F.count_distinct("request_id").alias("requests"))
 
 
 def ranges_frame(spark: SparkSession, ranges: list[tuple]) -> DataFrame:

@@ -195,3 +195,36 @@ def test_per_partition_hook_sees_offset_order(spark, sf0001):
     out = spark.read.schema(schema).parquet(f"{run}/output")
     assert out.agg(F.sum("n")).first()[0] == len(records_from(sf0001, starts(sf0001, GROUP)))
     assert out.agg(F.max("n")).first()[0] <= cfg.cap
+
+
+def test_recover_then_resume_equals_replay_plus_stream_from_new_start(spark, sf001):
+    from tests.compare import duck
+    from tests.expected import text
+
+    df = consume.recover_then_resume(spark, sf001)
+    con = duck(sf001)
+    pend = _pending_batches(spark, sf001)
+    recs = con.sql('select distinct topic, "partition", "offset", "key", value from log_records').fetchall()
+    replayed = [
+        (t, p, o, text(k), text(v))
+        for b in {r["batch_key"] for r in pend}
+        for (t, p, o, k, v) in recs
+        if any(e["batch_key"] == b and e["topic"] == t and e["partition"] == p and e["from_offset"] <= o < e["until_offset"]
+               for e in pend)
+    ]
+    pos = {(t, p): n for t, p, n in con.sql('''select topic, "partition", arg_max(next_offset, seq * 1e12 + next_offset)
+        from group_offsets where group_id = 'orders-enricher' group by all''').fetchall()}
+    for e in pend:
+        k = (e["topic"], e["partition"])
+        pos[k] = max(pos.get(k, e["until_offset"]), e["until_offset"])
+    bounds = {(t, p): (e, l) for t, p, e, l in con.sql(
+        'select topic, "partition", earliest_offset, latest_offset from partition_bounds').fetchall()}
+    start = {}
+    for topic in ("shop.orders.v2", "payments.ledger"):
+        parts = [k for k in bounds if k[0] == topic]
+        if all(k in pos for k in parts):  # unset policy: position, raised to earliest
+            start.update({k: max(pos[k], bounds[k][0]) for k in parts})
+        else:  # a partition without a position sends the whole topic to the log end
+            start.update({k: bounds[k][1] for k in parts})
+    streamed = records_from(sf001, start)
+    assert rows_of(df) == sorted(replayed + streamed, key=repr)

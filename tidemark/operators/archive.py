@@ -59,7 +59,8 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 def _partition_stats(records: DataFrame, bounds: DataFrame) -> DataFrame:
     """Per bounds row, archived counts and extremes of the de-duplicated archive."""
     rec = unique_records(records.select(*RECORD_KEY))
-    stats = rec.join(bounds.select(*PARTITION_KEY, "earliest_offset"), PARTITION_KEY, "inner")
+    # One row per partition: bounded by the partition count, so records never shuffle by partition here.
+    stats = rec.join(F.broadcast(bounds.select(*PARTITION_KEY, "earliest_offset")), PARTITION_KEY, "inner")
     stats = stats.groupBy(*PARTITION_KEY).agg(
         F.count("*").alias("archived"),
         F.min("offset").alias("archive_first"),

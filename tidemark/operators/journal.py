@@ -319,3 +319,25 @@ def recovery_plan(journal: DataFrame, offsets: DataFrame, manifest: DataFrame, b
         .otherwise("replay")
     )
     return per.select("group_id", "batch_key", "ranges", "has_output", "committed", action.alias("action"))
+
+
+def batch_throughput_hourly(journal: DataFrame, records: DataFrame) -> DataFrame:
+    """Per group and hour of retirement: batches finished, their ranges, offsets and archived records.
+
+    A batch counts in the hour its last retire row was written, once all its
+    entries are retired.  Records are archived records inside its ranges, counted
+    per range; the range join keeps the work proportional to the records covered.
+    """
+    done = batch_latency(journal).select("group_id", "batch_key", F.date_trunc("hour", "retired_at").alias("hour"))
+    entries = journal_entries(journal).join(done, ["group_id", "batch_key"], "inner")
+    rec = records.select(*RECORD_KEY).distinct()
+    per_entry = join_records_to_ranges(rec, entries.select(*ENTRY_KEY)).groupBy(*ENTRY_KEY).agg(
+        F.count("*").alias("__n")
+    )
+    e = entries.join(per_entry, ENTRY_KEY, "left")
+    return e.groupBy("group_id", "hour").agg(
+        F.count_distinct("batch_key").alias("batches"),
+        F.count("*").alias("ranges"),
+        F.sum(F.col("until_offset") - F.col("from_offset")).cast("long").alias("offsets"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("records"),
+    )

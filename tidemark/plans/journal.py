@@ -121,3 +121,9 @@ def jdbc_journal(spark: SparkSession, tables_dir: str, url: str | None = None, t
     return store.read().select(
         "group_id", "batch_key", "topic", "partition", "from_offset", "until_offset", "status", "seq", "written_at"
     )
+
+
+def batch_throughput_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumer throughput history per group and hour, from the journal and the archive."""
+    t = tables(spark, tables_dir)
+    return ops.batch_throughput_hourly(t.journal(), t.records())

@@ -17,9 +17,9 @@ position are never processed again, so a redelivered micro-batch adds nothing.
 Several capped batches may share one Spark job (``batches_per_job``): each keeps its
 own key, ranges and folder, and the four steps still run in order for all of them.
 How much one micro-batch holds is set at the source (``maxOffsetsPerTrigger`` for
-Kafka, ``maxFilesPerTrigger`` for files); that also bounds the control rows (one per
-batch range) that reach the driver.
-Only control rows (one per batch range) reach the driver, never records.
+Kafka, ``maxFilesPerTrigger`` for files).  Only control rows (one per batch range)
+reach the driver, never records, and they are collected one wave of
+``batches_per_job`` batches at a time.
 """
 
 from __future__ import annotations
@@ -124,6 +124,7 @@ class JournaledConsumer:
     positions: dict = field(default_factory=dict)
     seqs: dict = field(default_factory=dict)
     journal_seq: int = 0
+    loaded: bool = False
 
     # -- state -------------------------------------------------------------------
 
@@ -140,6 +141,12 @@ class JournaledConsumer:
         self.seqs = {(r["topic"], r["partition"]): r["seq"] for r in pos}
         top = self._group_journal().agg(F.max("seq")).first()[0]
         self.journal_seq = int(top or 0)
+        self.loaded = True
+
+    def ensure_state(self) -> None:
+        """Load state once; afterwards this consumer, the group's only writer, keeps it current."""
+        if not self.loaded:
+            self.load_state()
 
     def _crash(self, step: str) -> None:
         if self.crash_after == step:
@@ -185,8 +192,10 @@ class JournaledConsumer:
         changed = [r for r in rows if r["position"] is None or r["position"] != r["start_offset"]]
         if changed:
             self.store.offsets.append(position_changes(resolved, "start"))
-        top = self._group_journal().agg(F.max("seq")).first()[0]
-        self.journal_seq = int(top or 0)
+        if not self.loaded:
+            top = self._group_journal().agg(F.max("seq")).first()[0]
+            self.journal_seq = int(top or 0)
+            self.loaded = True
         for r in rows:
             tp = (r["topic"], r["partition"])
             self.positions[tp] = r["start_offset"]
@@ -267,7 +276,7 @@ class JournaledConsumer:
         Fails before writing anything if a non-empty pending range starts below its
         partition's earliest retained offset: a partial replay would silently lose records.
         """
-        self.load_state()
+        self.ensure_state()
         pend = self.pending()
         if not pend:
             return 0
@@ -289,7 +298,7 @@ class JournaledConsumer:
 
     def retire_committed(self) -> int:
         """Retire pending entries whose end the group already committed past; nothing is replayed."""
-        self.load_state()
+        self.ensure_state()
         done = [
             (r["batch_key"], r["topic"], r["partition"], r["from_offset"], r["until_offset"])
             for r in self.pending()

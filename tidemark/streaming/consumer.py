@@ -14,6 +14,10 @@ For every non-empty batch, in this order:
 A crash after step 2 leaves pending entries; ``recover`` replays them by range,
 rewrites the same folders, commits and retires.  Records below a partition's current
 position are never processed again, so a redelivered micro-batch adds nothing.
+This relies on each partition's offsets arriving in order, as Kafka delivers them
+and as an archive written in offset order and read by file time does; an archive
+whose files arrive out of offset order must be read as one batch (or re-sorted)
+first, or records below the position would be taken for redeliveries.
 Several capped batches may share one Spark job (``batches_per_job``): each keeps its
 own key, ranges and folder, and the four steps still run in order for all of them.
 How much one micro-batch holds is set at the source (``maxOffsetsPerTrigger`` for

@@ -228,3 +228,13 @@ def test_recover_then_resume_equals_replay_plus_stream_from_new_start(spark, sf0
             start.update({k: bounds[k][1] for k in parts})
     streamed = records_from(sf001, start)
     assert rows_of(df) == sorted(replayed + streamed, key=repr)
+
+
+def test_started_group_runs_until_stopped(spark, sf0001):
+    q = consume.start_group(spark, sf0001, GROUP, {"processingTime": "500 milliseconds"})
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    assert not q.isActive

@@ -23,13 +23,10 @@ def orphan_outputs(manifest: DataFrame, journal: DataFrame) -> DataFrame:
     m = m.join(known, ["group_id", "batch_key"], "left")
     reason = F.when(F.col("__known").isNull(), "unknown_batch").when(~F.col("has_success"), "failed_attempt")
     per_path = m.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    # One row per path; the struct minimum prefers 'unknown_batch' when both reasons hold.
     return per_path.groupBy("path").agg(
         F.min(F.struct(
             F.when(F.col("reason") == "unknown_batch", 0).otherwise(1).alias("r"),
             "group_id", "batch_key", "attempt", "reason",
         )).alias("w")
     ).select("path", "w.group_id", "w.batch_key", "w.attempt", "w.reason")
-
-
-# A path appears once per listed attempt; the struct minimum keeps one row per path
-# and prefers the 'unknown_batch' reason when a path qualifies under both.

@@ -52,6 +52,22 @@ def run_group(spark: SparkSession, tables_dir: str, group_id: str, trigger: dict
     return run, c
 
 
+def start_group(spark: SparkSession, tables_dir: str, group_id: str,
+                trigger: dict | None = None, recover_first: bool = True):
+    """Start a group's journaled consumer and return the running query; it runs until stopped.
+
+    The default trigger is the group's configured batch interval.  Pending batches
+    are recovered first, then the start is resolved on the recovered positions.
+    """
+    t = tables(spark, tables_dir)
+    run, c = _consumer(spark, t, group_id, "consume")
+    if recover_first:
+        c.recover(t.records())
+    c.resolve_start(t.groups())
+    trigger = trigger or {"processingTime": f"{c.config.batch_interval_ms} milliseconds"}
+    return c.start_stream(read_records_stream(spark, t.path("log_records")), f"{run}/checkpoint", trigger)
+
+
 def consume_with_journal(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP,
                          trigger: dict | None = None) -> DataFrame:
     """Stream a group's topics from its resolved start under the journal; return the written output."""

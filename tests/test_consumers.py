@@ -238,3 +238,12 @@ def test_started_group_runs_until_stopped(spark, sf0001):
     finally:
         q.stop()
     assert not q.isActive
+
+
+@pytest.mark.parametrize("group", [
+    "orders-enricher", "telemetry-archiver", "fraud-scorer", "click-sessionizer",
+    "inventory-mirror", "audit-exporter", "Orders-Enricher", "replay-tool",
+])
+def test_catch_up_for_every_group_matches_the_start_rule(spark, sf0001, group):
+    df = consume.catch_up_available_now(spark, sf0001, group_id=group)
+    assert rows_of(df) == records_from(sf0001, starts(sf0001, group))

@@ -32,3 +32,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job created itself in the same run (staging data)."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -9,7 +9,7 @@ from tidemark.functions.state import PENDING
 from tidemark.functions.text import byte_length
 from tidemark.schemas import ENTRY_KEY, POSITION_KEY, RECORD_KEY
 from tidemark.sinks.state import AppendOnlyTable
-from tidemark.streaming.tables import MergedTable
+from tidemark.streaming.tables import BucketedMergedTable, MergedTable
 
 THROUGHPUT_SCHEMA = "topic string, window_start timestamp, records long, value_bytes long"
 POSITIONS_SCHEMA = "group_id string, topic string, partition int, next_offset long, seq long"
@@ -73,18 +73,25 @@ def _latest_per_key(df: DataFrame) -> DataFrame:
     )
 
 
-def changelog_table(spark: SparkSession, path: str) -> MergedTable:
-    """Per (topic, partition, key) the highest-offset record seen, tombstones included."""
-    return MergedTable(spark, path, _ddl(spark, CHANGELOG_SCHEMA), _latest_per_key)
+def changelog_table(spark: SparkSession, path: str, buckets: int = 256) -> BucketedMergedTable:
+    """Per (topic, partition, key) the highest-offset record seen, tombstones included.
+
+    One row per message key can be a large table, so it is kept in key hash buckets
+    and each micro-batch rewrites only the buckets it touches.
+    """
+    return BucketedMergedTable(
+        spark, path, _ddl(spark, CHANGELOG_SCHEMA), _latest_per_key, ["topic", "partition", "key"], buckets
+    )
 
 
-def run_changelog_upsert(spark: SparkSession, stream: DataFrame, topic: str, path: str, checkpoint: str, trigger: dict):
+def run_changelog_upsert(spark: SparkSession, stream: DataFrame, topic: str, path: str, checkpoint: str, trigger: dict,
+                         buckets: int = 256):
     """Apply a compacted topic as changes: upsert each key's newest value, delete on tombstones.
 
     Tombstones stay in the stored table (so an older value arriving late cannot
     resurrect a deleted key); ``changelog_view`` hides them.
     """
-    table = changelog_table(spark, path)
+    table = changelog_table(spark, path, buckets)
     s = stream.where((F.col("topic") == F.lit(topic)) & F.col("key").isNotNull()).select(
         "topic", "partition", "key", "offset", "value"
     )
@@ -95,7 +102,7 @@ def run_changelog_upsert(spark: SparkSession, stream: DataFrame, topic: str, pat
     return q, table
 
 
-def changelog_view(table: MergedTable) -> DataFrame:
+def changelog_view(table: BucketedMergedTable) -> DataFrame:
     return table.read().where(F.col("value").isNotNull())
 
 

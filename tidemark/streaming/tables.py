@@ -1,19 +1,27 @@
-"""Tables maintained from streams by merging each micro-batch into the current version.
+"""Tables maintained from streams by merging each micro-batch into what is stored.
 
-Without a table format that supports MERGE, a keyed table is kept as versions
-(``sinks.state.AppendOnlyTable.replace``): each micro-batch is reduced to one row per
-key, unioned with the current version, reduced again with the same rule, and
-written as the next version.  The rule is a ``max(struct(...))``, which is
+Without a table format that supports MERGE, a keyed table is kept in one of two
+ways.  Both reduce rows with a ``max(struct(...))`` rule per key, which is
 idempotent, so a micro-batch replayed after a restart changes nothing.
+
+* ``MergedTable``: small tables (one row per group partition or journal entry) are
+  rewritten whole as the next version of an ``AppendOnlyTable``.
+* ``BucketedMergedTable``: large tables (one row per message key) are stored in hash
+  buckets of their key.  A micro-batch reads only the buckets its keys fall in,
+  reduces them together with its rows, stages the result and replaces just those
+  buckets.  If a replacement stops half-way, the replayed micro-batch repeats it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tidemark.sinks import files
 from tidemark.sinks.state import AppendOnlyTable
 
 Reducer = Callable[[DataFrame], DataFrame]
@@ -33,3 +41,49 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class BucketedMergedTable:
+    """A keyed table in ``buckets`` hash buckets of ``key_cols``; merges rewrite touched buckets only."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, reduce: Reducer,
+                 key_cols: list[str], buckets: int = 256):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.reduce = reduce
+        self.key_cols = key_cols
+        self.buckets = buckets
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.path}/data"
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*self.key_cols), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame:
+        if not files.exists(self.spark, self.data_path):
+            return self.spark.createDataFrame([], self.schema).withColumn("__bucket", F.lit(0))
+        stored = StructType([*self.schema.fields, StructField("__bucket", IntegerType())])
+        return self.spark.read.schema(stored).parquet(self.data_path)
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        delta = self.reduce(batch).withColumn("__bucket", self._bucket())
+        # The touched bucket numbers: at most ``buckets`` control rows.
+        touched = [r[0] for r in delta.select("__bucket").distinct().collect()]
+        if not touched:
+            return
+        old = self._stored().where(F.col("__bucket").isin(touched)).drop("__bucket")
+        merged = self.reduce(old.unionByName(delta.drop("__bucket"))).withColumn("__bucket", self._bucket())
+        staging = f"{self.path}/staging/{uuid.uuid4().hex}"
+        merged.write.parquet(staging)  # fixed before the buckets it was read from are replaced
+        staged = self.spark.read.schema(merged.schema).parquet(staging)
+        (
+            staged.repartition("__bucket").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("__bucket").parquet(self.data_path)
+        )
+        files.delete_own(self.spark, staging)
+
+    def read(self) -> DataFrame:
+        return self._stored().drop("__bucket")

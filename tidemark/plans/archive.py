@@ -49,6 +49,7 @@ def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten message keys by record count in each topic, with their share of the topic."""
     return ops.top_keys(tables(spark, tables_dir).records(), k=10)
 
 

@@ -25,6 +25,7 @@ def _finish(q) -> None:
 
 
 def stream_topic_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and payload bytes per topic and minute of record time, kept current from the archive stream."""
     t = tables(spark, tables_dir)
     run = new_run_dir(spark, "throughput")
     q, table = monitors.run_topic_throughput(
@@ -35,6 +36,7 @@ def stream_topic_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append archive records to a table from a stream so each record lands once despite redeliveries."""
     t = tables(spark, tables_dir)
     run = new_run_dir(spark, "stream-dedupe")
     q = monitors.run_dedupe_records(
@@ -45,6 +47,7 @@ def stream_dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_changelog_upsert(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_COMPACT_TOPIC) -> DataFrame:
+    """Apply a compacted topic's stream as upserts and deletes to a keyed table; return its live rows."""
     t = tables(spark, tables_dir)
     run = new_run_dir(spark, "changelog")
     q, table = monitors.run_changelog_upsert(
@@ -55,6 +58,7 @@ def stream_changelog_upsert(spark: SparkSession, tables_dir: str, topic: str = D
 
 
 def stream_committed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep a table of current group positions from the commit history read as a stream."""
     t = tables(spark, tables_dir)
     run = new_run_dir(spark, "positions")
     q, table = monitors.run_committed_positions(
@@ -65,6 +69,7 @@ def stream_committed_positions(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_pending_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep running counts of in-flight journal entries and batches per group from the journal stream."""
     t = tables(spark, tables_dir)
     run = new_run_dir(spark, "pending-monitor")
     q, table = monitors.run_pending_monitor(

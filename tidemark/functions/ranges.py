@@ -93,7 +93,8 @@ def merge_intervals(
     """Union of non-empty intervals per key as maximal disjoint intervals; touching ones merge.
 
     Sort by start; an interval opens a new run when it starts after the largest end
-    seen before it.  Both scans are bucketed (see ``functions.scan``).
+    seen before it.  Both scans are bucketed (see ``functions.scan``); callers that
+    build further scans on the result cut its lineage first (``functions.scan.cut``).
     """
     iv = intervals.where(F.col(from_col) < F.col(until_col)).select(*keys, from_col, until_col)
     iv = prefix_scan(iv, keys, [from_col, until_col], until_col, "__reach", how="max")

@@ -96,3 +96,20 @@ def prefix_scan(
         .withColumn(out, res)
         .drop("__scan_v", "__scan_l", "__scan_c", "__scan_f", _B)
     )
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and continue from it.
+
+    Every scan reads its input twice (rows and bucket summaries); when scans are
+    nested, each level would repeat everything below it.  Cutting the lineage
+    between levels keeps each plan small and each input computed once, and a lost
+    executor is recomputed from the written table instead of the whole chain.  A
+    Parquet table is written in one columnar pass, where ``checkpoint()`` would
+    compute its input twice.
+    """
+    from tidemark.session import new_run_dir
+
+    path = new_run_dir(df.sparkSession, "cut")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,7 +18,7 @@ from tidemark.functions.ranges import (
     merge_intervals,
     pow2,
 )
-from tidemark.functions.scan import prefix_scan
+from tidemark.functions.scan import cut, prefix_scan
 from tidemark.functions.state import (
     PENDING,
     RETIRED,
@@ -110,8 +110,8 @@ def coverage_gaps(journal: DataFrame, offsets: DataFrame, records: DataFrame) ->
         current_positions(offsets).select(*POSITION_KEY, F.col("next_offset").alias("position")),
         POSITION_KEY,
     )
-    covered = processed_coverage(journal)
-    gaps = complement_within(covered, spans, POSITION_KEY, "base_offset", "position")
+    covered = cut(processed_coverage(journal))
+    gaps = cut(complement_within(covered, spans, POSITION_KEY, "base_offset", "position"))
     hits = join_records_to_ranges(records.select(*RECORD_KEY), gaps)
     counts = hits.groupBy(*POSITION_KEY, "from_offset").agg(F.count_distinct("offset").alias("records"))
     return gaps.join(counts, [*POSITION_KEY, "from_offset"], "left").select(
@@ -133,7 +133,7 @@ def overlapping_batches(journal: DataFrame) -> DataFrame:
     are found by equi-joins on buckets and each shared offset is counted in exactly
     one bucket, the one it falls in.
     """
-    iv = _batch_intervals(journal_entries(journal))
+    iv = cut(_batch_intervals(journal_entries(journal)))
     b = bucket_ranges(iv)
     w = pow2("__rc")
     # Each interval is probed at every class present in its partition, so a pair is
@@ -181,11 +181,11 @@ def duplicate_deliveries(journal: DataFrame, records: DataFrame) -> DataFrame:
     """
     keys = POSITION_KEY
     retired = retired_entries(journal, non_empty=True)
-    own = _batch_intervals(retired)
+    own = cut(_batch_intervals(retired))
     events = own.select(*keys, F.col("from_offset").alias("pos"), F.lit(1).alias("d")).unionByName(
         own.select(*keys, F.col("until_offset").alias("pos"), F.lit(-1).alias("d"))
     ).groupBy(*keys, "pos").agg(F.sum("d").alias("d"))
-    events = prefix_scan(events, keys, ["pos"], "d", "depth", how="sum", inclusive=True)
+    events = cut(prefix_scan(events, keys, ["pos"], "d", "depth", how="sum", inclusive=True))
     events = prefix_scan(events, keys, ["pos"], "pos", "next_pos", how="last", descending=True)
     multi = events.where((F.col("depth") >= 2) & F.col("next_pos").isNotNull()).select(
         *keys, F.col("pos").alias("from_offset"), F.col("next_pos").alias("until_offset"), "depth"

@@ -123,6 +123,24 @@ def ranges_frame(spark: SparkSession, ranges: list[tuple]) -> DataFrame:
     return spark.createDataFrame([(t, int(p), int(lo), int(hi)) for t, p, lo, hi in ranges], schemas.RANGES)
 
 
+def prune_to_ranges(records: DataFrame, ranges: list[tuple]) -> DataFrame:
+    """A literal filter for known (topic, partition, from_offset, until_offset) ranges.
+
+    Parquet skips files and row groups by these statistics; the exact cut is still
+    the range join.  Few ranges become one condition each; many keep the topic list.
+    """
+    live = [(t, p, lo, hi) for t, p, lo, hi in ranges if lo < hi]
+    if not live:
+        return records.limit(0)
+    if len(live) > PUSHED_RANGES:
+        return records.where(F.col("topic").isin(sorted({t for t, *_ in live})))
+    pushed = None
+    for t, p, lo, hi in live:
+        c = (F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= lo) & (F.col("offset") < hi)
+        pushed = c if pushed is None else (pushed | c)
+    return records.where(pushed)
+
+
 def read_offset_ranges(records: DataFrame, ranges: list[tuple], spark: SparkSession) -> DataFrame:
     """Records inside caller-given ranges, once each however the ranges overlap.
 
@@ -130,14 +148,5 @@ def read_offset_ranges(records: DataFrame, ranges: list[tuple], spark: SparkSess
     by their offset statistics; the range join then makes the exact cut.
     """
     r = ranges_frame(spark, ranges)
-    live = [(t, p, lo, hi) for t, p, lo, hi in ranges if lo < hi]
-    if not live:
-        return records.limit(0)
-    rec = records
-    if len(live) <= PUSHED_RANGES:
-        pushed = None
-        for t, p, lo, hi in live:
-            c = (F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= lo) & (F.col("offset") < hi)
-            pushed = c if pushed is None else (pushed | c)
-        rec = records.where(pushed)
+    rec = prune_to_ranges(records, ranges)
     return join_records_to_ranges(rec, F.broadcast(r), how="left_semi").distinct()

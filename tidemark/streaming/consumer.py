@@ -41,6 +41,7 @@ from tidemark import schemas
 from tidemark.functions.ranges import join_records_to_ranges
 from tidemark.functions.state import PENDING, RETIRED, current_positions, pending_entries
 from tidemark.functions.text import decode_utf8
+from tidemark.operators.ranges import prune_to_ranges
 from tidemark.operators.start import UnknownTopicError, position_changes, resolve_start_offsets
 from tidemark.schemas import PARTITION_KEY
 from tidemark.sinks.output import write_batches
@@ -291,7 +292,8 @@ class JournaledConsumer:
         ).take(1)
         if expired:
             raise ExpiredRangeError(f"pending range below the earliest offset: {expired[0].asDict()}")
-        hits = join_records_to_ranges(records, rdf).drop("from_offset", "until_offset").distinct()
+        rec = prune_to_ranges(records, [r[1:] for r in ranges])
+        hits = join_records_to_ranges(rec, rdf).drop("from_offset", "until_offset").distinct()
         write_batches(self.handler(hits), self.output_root,
                       len({r[0] for r in ranges}))
         self._crash("output")

@@ -203,3 +203,72 @@ def test_range_read_pushes_offsets_to_the_scan_and_broadcasts_ranges(spark, sf00
     plan = buf.getvalue()
     assert "GreaterThanOrEqual(offset,100)" in plan and "LessThan(offset,110)" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def _uncovered(lo, hi, merged):
+    return (hi - lo) - sum(max(0, min(u, hi) - max(f, lo)) for f, u in merged)
+
+
+def _merge(ranges):
+    out = []
+    for f, u in sorted(r for r in ranges if r[0] < r[1]):
+        if out and f <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], u)
+        else:
+            out.append([f, u])
+    return out
+
+
+def test_commit_gap_audit_examples(spark):
+    o = offsets(spark, [
+        ("g", "t", 0, 0, 1),
+        ("g", "t", 0, 10, 2),    # [0,10) retired by two overlapping ranges
+        ("g", "t", 0, 30, 3),    # [10,30): [20,30) only pending -> 10 uncovered
+        ("g", "t", 0, 30, 3),    # exact repeat
+        ("g", "t", 0, 5, 4),     # rewind: not a step
+        ("g", "t", 0, 20, 5),    # [5,20) covered again by the earlier ranges
+        ("g", "t", 1, 7, 1),
+        ("g", "t", 1, 9, 1),     # equal seq, larger position: step [7,9) uncovered
+        ("h", "t", 0, 100, 1),
+        ("h", "t", 0, 200, 2),   # another group's batches do not count
+    ])
+    j = journal(spark, [
+        ("g", "a", "t", 0, 0, 6, 2, 1),
+        ("g", "b", "t", 0, 4, 20, 2, 2),
+        ("g", "c", "t", 0, 20, 30, 1, 3),
+        ("g", "d", "t", 0, 30, 30, 2, 4),
+        ("g", "e", "t", 0, 100, 200, 2, 5),
+    ])
+    got = rows_of(jops.commit_gap_audit(o, j).select("group_id", "partition", "seq", "previous_offset", "next_offset", "uncovered"))
+    assert got == [("g", 0, 3, 10, 30, 10), ("g", 1, 1, 7, 9, 2), ("h", 0, 2, 100, 200, 100)]
+
+
+def test_commit_gap_audit_matches_brute_force_across_buckets(spark):
+    import random
+
+    rnd = random.Random(11)
+    hist, jrows = [], []
+    for p in range(3):
+        pos, seq = rnd.randint(0, 10) * 30_000, 0
+        for _ in range(60):
+            seq += rnd.randint(0, 2)
+            step = rnd.choice([0, 7, 30_000, 70_000, 200_000, -40_000])
+            pos = max(0, pos + step)
+            hist.append(("g", "t", p, pos, seq))
+        for i in range(80):
+            f = rnd.randint(0, 120) * 25_000 + rnd.randint(0, 3)
+            jrows.append(("g", f"b{p}-{i}", "t", p, f, f + rnd.choice([0, 5, 25_000, 90_000]), rnd.choice([1, 2, 2]), i))
+    hist += hist[:5]
+    o, j = offsets(spark, hist), journal(spark, jrows)
+    got = {(r["partition"], r["seq"], r["next_offset"]): (r["previous_offset"], r["uncovered"])
+           for r in jops.commit_gap_audit(o, j).collect()}
+    want = {}
+    for p in range(3):
+        merged = _merge([(r[4], r[5]) for r in jrows if r[3] == p and r[6] == 2])
+        rows = sorted({h for h in hist if h[2] == p}, key=lambda h: (h[4], h[3]))
+        for prev, cur in zip(rows, rows[1:]):
+            if cur[3] > prev[3]:
+                n = _uncovered(prev[3], cur[3], merged)
+                if n > 0:
+                    want[(p, cur[4], cur[3])] = (prev[3], n)
+    assert want and got == want

@@ -24,6 +24,10 @@ from tidemark.schemas import ENTRY_KEY, POSITION_KEY
 PENDING = 1
 RETIRED = 2
 
+# Total order of one group partition's commit history rows (after exact repeats are
+# dropped), the order in which positions were written.
+HISTORY_ORDER = ["seq", "next_offset", "committed_at", "metadata"]
+
 
 def current_positions(offsets: DataFrame) -> DataFrame:
     """One row per group partition with its current position.

@@ -20,6 +20,7 @@ from tidemark.functions.ranges import (
 )
 from tidemark.functions.scan import cut, prefix_scan
 from tidemark.functions.state import (
+    HISTORY_ORDER,
     PENDING,
     RETIRED,
     current_positions,
@@ -119,6 +120,50 @@ def coverage_gaps(journal: DataFrame, offsets: DataFrame, records: DataFrame) ->
     )
 
 
+def commit_gap_audit(offsets: DataFrame, journal: DataFrame) -> DataFrame:
+    """Forward commits that moved a group past offsets no retired batch of the group covered.
+
+    A commit moves its partition's position from the one written before it (history
+    order) to its own ``next_offset``; every offset of that step should lie in some
+    retired range, whenever it was retired.  Uncovered offsets per step are
+    ``(next - previous) - (C(next) - C(previous))`` with ``C(x)`` the covered length
+    below ``x``.  Over the merged (disjoint) coverage, ``C(x) = A*x - B`` where ``A`` is
+    the number of intervals opened before ``x`` less those closed before it (0 or 1)
+    and ``B`` the sum of their starts less the sum of their ends.  One ordered sum
+    over interval starts, interval ends and step ends gives both at once, as
+    ``2*B + A`` (``A`` is its parity).  No step is ever paired with coverage
+    intervals, so a partition with many commits and many batches stays linear.
+    """
+    h = prefix_scan(offsets.distinct(), POSITION_KEY, HISTORY_ORDER, "next_offset", "previous_offset", how="last")
+    steps = cut(h.where(F.col("next_offset") > F.col("previous_offset")))
+    covered = cut(processed_coverage(journal))
+    ends = steps.select(*POSITION_KEY, F.col("previous_offset").alias("at")).union(
+        steps.select(*POSITION_KEY, F.col("next_offset").alias("at"))
+    ).distinct()
+    # kind 0: step end; 1: interval start (+1 open, +start); 2: interval end (-1 open, -end).
+    # A step end sorts before interval events at its own offset, so only those strictly
+    # below it count.
+    ev = ends.select(*POSITION_KEY, "at", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("w")).unionByName(
+        covered.select(*POSITION_KEY, F.col("from_offset").alias("at"), F.lit(1).alias("kind"),
+                       (F.col("from_offset") * 2 + 1).alias("w"))
+    ).unionByName(
+        covered.select(*POSITION_KEY, F.col("until_offset").alias("at"), F.lit(2).alias("kind"),
+                       (F.col("until_offset") * -2 - 1).alias("w"))
+    )
+    ev = prefix_scan(ev, POSITION_KEY, ["at", "kind"], "w", "__e", how="sum")
+    open_ = F.pmod(F.col("__e"), F.lit(2))
+    below = open_ * F.col("at") - F.shiftright(F.col("__e") - open_, 1)
+    c = ev.where(F.col("kind") == 0).select(*POSITION_KEY, "at", below.alias("covered_below"))
+    lo = c.select(*POSITION_KEY, F.col("at").alias("previous_offset"), F.col("covered_below").alias("__c_lo"))
+    hi = c.select(*POSITION_KEY, F.col("at").alias("next_offset"), F.col("covered_below").alias("__c_hi"))
+    out = steps.join(lo, [*POSITION_KEY, "previous_offset"]).join(hi, [*POSITION_KEY, "next_offset"])
+    uncovered = (F.col("next_offset") - F.col("previous_offset")) - (F.col("__c_hi") - F.col("__c_lo"))
+    return out.select(
+        *POSITION_KEY, "seq", "previous_offset", "next_offset", uncovered.alias("uncovered"),
+        "committed_at", "metadata",
+    ).where(F.col("uncovered") > 0)
+
+
 def _batch_intervals(entries: DataFrame) -> DataFrame:
     """Per (group, batch, partition), the batch's own offsets as disjoint intervals."""
     keys = ["group_id", "batch_key", *PARTITION_KEY]

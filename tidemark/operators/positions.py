@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ranges import join_records_to_ranges
 from tidemark.functions.scan import prefix_scan
-from tidemark.functions.state import current_positions
+from tidemark.functions.state import HISTORY_ORDER, current_positions
 from tidemark.schemas import PARTITION_KEY, POSITION_KEY, RECORD_KEY
 
 
@@ -105,13 +105,10 @@ def offsets_as_of(offsets: DataFrame, at) -> DataFrame:
     return current_positions(past).select(*POSITION_KEY, "next_offset")
 
 
-_HISTORY_ORDER = ["seq", "next_offset", "committed_at", "metadata"]
-
-
 def backward_commits(offsets: DataFrame) -> DataFrame:
     """Commits that set a position below the largest one written before them."""
     h = offsets.distinct()
-    h = prefix_scan(h, POSITION_KEY, _HISTORY_ORDER, "next_offset", "previous_max", how="max")
+    h = prefix_scan(h, POSITION_KEY, HISTORY_ORDER, "next_offset", "previous_max", how="max")
     return h.where(F.col("next_offset") < F.col("previous_max")).select(
         *POSITION_KEY, "seq", "next_offset", "previous_max", "committed_at", "metadata"
     )
@@ -120,7 +117,7 @@ def backward_commits(offsets: DataFrame) -> DataFrame:
 def commit_rate_hourly(offsets: DataFrame) -> DataFrame:
     """Per group, topic and UTC hour: commits written and offsets the positions advanced."""
     h = offsets.distinct()
-    h = prefix_scan(h, POSITION_KEY, _HISTORY_ORDER, "next_offset", "__prev", how="last")
+    h = prefix_scan(h, POSITION_KEY, HISTORY_ORDER, "next_offset", "__prev", how="last")
     adv = F.when(F.col("__prev").isNull(), F.lit(0)).otherwise(
         F.greatest(F.lit(0), F.col("next_offset") - F.col("__prev"))
     )

@@ -51,6 +51,11 @@ def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.coverage_gaps(t.journal(), t.offsets(), t.records())
 
 
+def commit_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return ops.commit_gap_audit(t.offsets(), t.journal())
+
+
 def commit_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     return ops.commit_frontier(t.offsets(), t.journal())

@@ -272,3 +272,22 @@ def test_commit_gap_audit_matches_brute_force_across_buckets(spark):
                 if n > 0:
                     want[(p, cur[4], cur[3])] = (prev[3], n)
     assert want and got == want
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_commit_gaps_add_up_to_coverage_gaps_without_rewinds(spark, request, dataset):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import journal as jplans
+    from tidemark.plans import positions as pplans
+
+    tables_dir = request.getfixturevalue(dataset)
+    keys = ["group_id", "topic", "partition"]
+    rewound = pplans.backward_commits(spark, tables_dir).select(*keys).distinct()
+    by_commit = jplans.commit_gap_audit(spark, tables_dir).groupBy(*keys).agg(F.sum("uncovered").alias("n"))
+    by_gap = jplans.coverage_gaps(spark, tables_dir).groupBy(*keys).agg(
+        F.sum(F.col("until_offset") - F.col("from_offset")).alias("n")
+    )
+    got = rows_of(by_commit.join(rewound, keys, "left_anti"))
+    want = rows_of(by_gap.join(rewound, keys, "left_anti"))
+    assert got and got == want

@@ -11,18 +11,23 @@ def suffix_order(codes: np.ndarray) -> np.ndarray:
     ``codes`` are small integers that are never negative; a shorter suffix comes first.
     """
     n = len(codes)
+    bits = n.bit_length()
     rank = np.unique(codes, return_inverse=True)[1].astype(np.int64) + 1
     order, length = np.argsort(rank, kind="stable"), 1
     while n and rank.max() < n:
         after = np.zeros(n, dtype=np.int64)
         after[: max(0, n - length)] = rank[length:]
-        pair = rank * (n + 1) + after
-        order = np.argsort(pair, kind="stable")
-        new = np.empty(n, dtype=np.int64)
-        new[order] = np.concatenate([[1], 1 + np.cumsum(pair[order[1:]] != pair[order[:-1]])])
-        if new.max() == rank.max() and length > n:
-            break
-        rank, length = new, 2 * length
+        pair = (rank << bits) + after
+        if 3 * bits < 64:
+            # Sorting numbers that end in their position is several times faster than sorting positions.
+            pair = np.sort((pair << bits) + np.arange(n))
+            order, pair = pair & ((1 << bits) - 1), pair >> bits
+        else:
+            order = np.argsort(pair)
+            pair = pair[order]
+        rank = np.empty(n, dtype=np.int64)
+        rank[order] = np.concatenate([[1], 1 + np.cumsum(pair[1:] != pair[:-1])])
+        length *= 2
     return order
 
 

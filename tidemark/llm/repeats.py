@@ -29,8 +29,8 @@ from tidemark.llm.common import text_slices, written
 from tidemark.llm.fm_index import suffix_order
 
 _GRAM = 32
-#: Text that one index holds.
-SHARD_BYTES = 2 << 20
+#: Text that one index holds; up to 2 million positions are sorted fastest.
+SHARD_BYTES = 3 << 19
 
 
 def _sliding(values: np.ndarray, wide: int, pick: np.ufunc) -> np.ndarray:

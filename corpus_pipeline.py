@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import token_ids
+from tidemark.llm.bpe import with_token_ids
 from tidemark.llm.common import corpus_table, with_computed, written
 from tidemark.llm.decontaminate import with_contamination
 from tidemark.llm.language import UNDETERMINED, fit_language_model, predicted_language
@@ -53,8 +53,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document in place of its text."""
-    ids = token_ids(F.col("text"), tokenizer_file(WORD_MODEL))
-    encoded = with_computed(docs, "token_ids", ids).drop("text")
+    encoded = with_token_ids(docs, tokenizer_file(WORD_MODEL))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

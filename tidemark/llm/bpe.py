@@ -10,16 +10,20 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql import DataFrame
 
+from tidemark.llm.common import replaced, replaced_schema, text_slices
+
+#: Text or ids handled at a time; a slice of texts becomes a larger one of token texts.
+SLICE = 2 << 20
 #: Distinct words whose ids a Python worker remembers; beyond that it starts afresh, with the same results.
 REMEMBERED = 1 << 18
 _WORD = regex.compile(r"\P{White_Space}+")
@@ -38,6 +42,18 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+class CompatiblePairs(dict):
+    """Whether two tokens can stand next to each other, by ``left << 32 | right``, worked out at the first look-up."""
+
+    def __init__(self, encoder: Bpe):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, pair: int) -> bool:
+        found = self[pair] = self.encoder.stay_apart(pair >> 32, pair & 0xFFFFFFFF)
+        return found
+
+
 class Bpe(dict):
     """Token ids (as bytes of 32-bit integers) by word, encoded at the first look-up."""
 
@@ -49,28 +65,38 @@ class Bpe(dict):
         if (model["type"], {s["type"] for s in steps} - names, spec["decoder"], spec["post_processor"]) != ("BPE", set(), None, None):
             raise ValueError("only byte-level BPE on words, without decoder and post-processor, is supported")
         self.suffix = model["end_of_word_suffix"] or ""
-        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        if not pattern.endswith(r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"):
+            raise ValueError("words must split into letters, single digits and other characters")
+        self.pattern = regex.compile(pattern)
         vocab = model["vocab"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.merged = {(vocab[a], vocab[b]): vocab[a + b] for a, b in merges}
         self.parts = {token: pair for pair, token in self.merged.items()}
         if list(self.merged.values()) != sorted(self.merged.values()) or len(self.parts) != len(merges):
             raise ValueError("token ids must follow the order of the merges")
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible = CompatiblePairs(self)
         self.known_parts: dict[str, bytes] = {}
 
         # The last character of a word, with the suffix, is a symbol of its own.
         self.symbols = byte_symbols()
         self.automaton = ahocorasick.Automaton()
         reachable: set[int] = set()
+        words: dict[str, int] = {}
         for text, token in sorted(vocab.items(), key=lambda x: x[1]):
             pair = self.parts.get(token)
             if pair is None or (reachable.issuperset(pair) and self.stay_apart(*pair, token)):
                 reachable.add(token)
                 last = text.endswith(self.suffix) and text != self.suffix and self.suffix
                 word = self.closed(text.removesuffix(self.suffix)) if last else text
-                self.automaton.add_word(word, (len(word), token))
+                self.automaton.add_word(word, token)
+                words[word] = token
         self.automaton.make_automaton()
+        # By token: its number of symbols, and the longest other token that it starts with (or -1).
+        self.length, self.shorter = [0] * len(vocab), [-1] * len(vocab)
+        for word, token in words.items():
+            self.length[token] = len(word)
+            self.shorter[token] = next((words[word[:n]] for n in range(len(word) - 1, 0, -1) if word[:n] in words), -1)
 
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -102,40 +128,40 @@ class Bpe(dict):
                 # At equal rank the merge further left comes first.
                 limit, right = right + 1, self.parts[right][0]
 
-    def fits(self, left: int, right: int) -> bool:
-        known = self.compatible.get((left, right))
-        if known is None:
-            known = self.compatible[left, right] = self.stay_apart(left, right)
-        return known
-
     def encode_symbols(self, word: str) -> list[int]:
         """Tokens of one pre-token, given as symbols."""
-        starting: list[list[tuple[int, int]]] = [[] for _ in word]
-        for end, match in self.automaton.iter(word):
-            starting[end - match[0] + 1].append(match)
-        dead, taken, at = set(), [], 0
-        choice = len(starting[0]) - 1
-        while at < len(word):
-            while choice >= 0:
-                length, token = starting[at][choice]
-                if at + length not in dead and (not taken or self.fits(taken[-1][1], token)):
-                    break
-                choice -= 1
-            if choice >= 0:
-                taken.append((choice, token, length))
-                at += length
-                choice = len(starting[at]) - 1 if at < len(word) else 0
+        longest, length, shorter, fits = self.automaton.iter_long, self.length, self.shorter, self.compatible
+        taken: list[int] = []
+        dead: set[int] = set()
+        at, token = 0, next(longest(word))[1]
+        while True:
+            while token >= 0 and (at + length[token] in dead or (taken and not fits[taken[-1] << 32 | token])):
+                token = shorter[token]
+            if token >= 0:
+                taken.append(token)
+                at += length[token]
+                if at == len(word):
+                    return taken
+                token = next(longest(word, at))[1]
             else:
+                # Nothing goes on from here, so the token before must be shorter.
                 dead.add(at)
-                choice, _, length = taken.pop()
-                at, choice = at - length, choice - 1
-        return [token for _, token, _ in taken]
+                token = taken.pop()
+                at -= length[token]
+                token = shorter[token]
 
     def __missing__(self, word: str) -> bytes:
         plain = unicodedata.normalize("NFC", word)
         # Lower-casing one character at a time leaves out the rule for a final sigma.
         plain = "".join(map(str.lower, plain)) if "Σ" in plain else plain.lower()
-        found = self[word] = b"".join(map(self.encode_part, self.pattern.findall(plain)))
+        # Letters, and letters before one mark, are pre-tokens as they are; only the rest needs the pattern.
+        if plain.isalpha():
+            found = self.encode_part(plain)
+        elif plain[-1] in ".,;:!?" and plain[:-1].isalpha():
+            found = self.encode_part(plain[:-1]) + self.encode_part(plain[-1])
+        else:
+            found = b"".join(map(self.encode_part, self.pattern.findall(plain)))
+        self[word] = found
         return found
 
     def encode_part(self, part: str) -> bytes:
@@ -143,7 +169,7 @@ class Bpe(dict):
         if found is None:
             symbols = part if part.isascii() and part.isprintable() else "".join([self.symbols[b] for b in part.encode()])
             ids = self.encode_symbols(self.closed(symbols) if self.suffix else symbols)
-            found = self.known_parts[part] = np.array(ids, np.int32).tobytes()
+            found = self.known_parts[part] = array("i", ids).tobytes()
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -179,37 +205,45 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-def token_ids(text: Column, tokenizer_file: str) -> Column:
-    """Array of token ids of each whole text; empty for null.  Special tokens in a text get their own ids."""
+def with_token_ids(docs: DataFrame, tokenizer_file: str, text: str = "text", name: str = "token_ids") -> DataFrame:
+    """Put the token ids of each whole text, as array ``name``, in place of the text.
+
+    A null text has no tokens.  Special tokens in a text get their own ids.  A column that
+    is already called ``name`` is replaced.
+    """
     definition = read_tokenizer(tokenizer_file)
+    docs = docs.drop(*{name} - {text})
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = bpe(definition)
-        found = [encoder.encode(t.as_py()) for t in texts]
-        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        for batch in text_slices(batches, text, SLICE):
+            found = [encoder.encode(t.as_py()) for t in batch.column(text)]
+            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield replaced(batch, text, name, ids)
 
-    return encode(text)
+    return docs.mapInArrow(encode, replaced_schema(docs, text, name, "array<int>"))
 
 
-def decoded_text(ids: Column, tokenizer_file: str) -> Column:
-    """Text of each array of token ids; null stays null."""
+def with_decoded_text(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids", name: str = "text") -> DataFrame:
+    """Put the text of each array of token ids, as column ``name``, in place of the ids; null stays null."""
     definition = read_tokenizer(tokenizer_file)
-    step = 1 << 20
-
-    @F.arrow_udf(StringType())
-    def decode(lists: pa.Array) -> pa.Array:
-        decoder, texts = bpe(definition), []
-        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        values = lists.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes)
-        first = 0
-        while first < len(sizes):
-            begin = int(ends[first] - sizes[first])
-            last = max(first + 1, int(np.searchsorted(ends, begin + step, side="right")))
-            texts += decoder.decode(values[begin: int(ends[last - 1])], ends[first:last] - begin)
-            first = last
-        return pa.array([t.decode() if there else None for t, there in zip(texts, lists.is_valid().to_pylist())], pa.string())
-
-    return decode(ids)
+    encoded = encoded.drop(*{name} - {ids})
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = bpe(definition)
+        for batch in batches:
+            sizes = batch.column(ids).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            ends = np.cumsum(sizes, dtype=np.int64)
+            first = 0
+            while first < len(sizes):
+                begin = int(ends[first] - sizes[first])
+                last = max(first + 1, int(np.searchsorted(ends, begin + SLICE // 4, side="right")))
+                part = batch.slice(first, last - first)
+                values = part.column(ids).flatten().to_numpy(zero_copy_only=False)
+                texts = decoder.decode(values, ends[first:last] - begin)
+                texts = [t if there else None for t, there in zip(texts, part.column(ids).is_valid().to_pylist())]
+                yield replaced(part, ids, name, pa.array(texts, pa.binary()).cast(pa.string()))
+                first = last
+
+    return encoded.mapInArrow(decode, replaced_schema(encoded, ids, name, "string"))

@@ -49,15 +49,29 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(folds))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``SLICE_BYTES`` of text, at least one row each."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES,
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``most`` bytes of text, at least one row each."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
         start, held = 0, 0
         for i, size in enumerate(sizes):
-            if held and held + size > SLICE_BYTES:
+            if held and held + size > most:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += size
         if start < len(sizes):
             yield batch.slice(start)
+
+
+def replaced(batch: pa.RecordBatch, old: str, new: str, values: pa.Array) -> pa.RecordBatch:
+    """``batch`` with ``values`` as last column ``new`` and without column ``old``."""
+    kept = [c for c in batch.schema.names if c != old]
+    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], names=[*kept, new])
+
+
+def replaced_schema(df: DataFrame, old: str, new: str, kind: str) -> str:
+    """Schema of ``df`` after ``replaced``, as DDL."""
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != old]
+    return ", ".join([*kept, f"`{new}` {kind}"])

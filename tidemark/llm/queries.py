@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import decoded_text, token_ids
+from tidemark.llm.bpe import with_decoded_text, with_token_ids
 from tidemark.llm.common import corpus_table, fold, with_computed, written
 from tidemark.llm.decontaminate import with_contamination
 from tidemark.llm.language import fit_language_model, predicted_language
@@ -114,8 +114,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens and digests of the ids and the decoded text."""
     path = tokenizer_file(WORD_MODEL, tokenizer_dir)
-    docs = corpus_table(spark, tables_dir, "documents")
-    encoded = with_computed(docs.select("doc_id", "text"), "ids", token_ids(F.col("text"), path)).drop("text")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          _hash(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-                          _hash(decoded_text(F.col("ids"), path)).alias("decoded_sha256"))
+    encoded = with_token_ids(corpus_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
+    digests = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                             _hash(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"), "token_ids")
+    return with_decoded_text(digests, path).select(
+        "doc_id", "n_tokens", "ids_sha256", _hash(F.col("text")).alias("decoded_sha256"))

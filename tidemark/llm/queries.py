@@ -59,10 +59,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     screen = fit_randomness_screen(docs)
     found = with_computed(docs, "found", secret_spans(F.col("text"), screen))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
-    return found.select("doc_id", *counts, _hash(listed(base)).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    return found.select("doc_id", *map(count, BASE_KINDS), _hash(listed(base)).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tidemark.llm.common import replaced, replaced_schema, text_slices
 #: Text or ids handled at a time; a slice of texts becomes a larger one of token texts.
 SLICE = 2 << 20
 #: Distinct words whose ids a Python worker remembers; beyond that it starts afresh, with the same results.
-REMEMBERED = 1 << 18
+REMEMBERED = 3 << 16
 _WORD = regex.compile(r"\P{White_Space}+")
 # Python's str.split also splits at these, which are not white space in Unicode.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"

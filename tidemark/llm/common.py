@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.session import new_run_dir
 
 # Text handled at a time inside a task, so that a batch of long documents stays small.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

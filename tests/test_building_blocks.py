@@ -88,3 +88,38 @@ def test_range_join_finds_every_containing_range(spark, ranges):
     assert got == want
     semi = rows_of(join_records_to_ranges(df, rdf, how="left_semi").select("partition", "offset"))
     assert semi == sorted([(p, o) for (_t, p, o) in recs if any(rp == p and a <= o < a + n for rp, a, n in ranges)], key=repr)
+
+
+def test_long_range_spreads_over_many_join_keys(spark):
+    from tidemark.functions.ranges import bucket_ranges
+
+    ranges = spark.createDataFrame([("t", 0, 0, 10**9), ("t", 0, 5, 15)], "topic string, partition int, from_offset long, until_offset long")
+    buckets = {r[0]: r[1] for r in bucket_ranges(ranges).groupBy("until_offset").count().collect()}
+    assert 500 < buckets[10**9] <= 1026 and buckets[15] <= 2
+
+
+def test_overlap_of_a_long_and_a_short_batch(spark):
+    from tidemark import schemas
+    from tidemark.operators.journal import overlapping_batches
+
+    rows = [("g", "a", "t", 0, 0, 10**9, 2, 1, None), ("g", "b", "t", 0, 77, 78, 2, 2, None), ("g", "c", "t", 0, 10**9 - 3, 10**9 + 5, 2, 3, None)]
+    found = overlapping_batches(spark.createDataFrame(rows, schemas.JOURNAL)).select("batch_a", "batch_b", "overlap").collect()
+    assert sorted(map(tuple, found)) == [("a", "b", 1), ("a", "c", 3)]
+
+
+def test_repeated_open_ended_request_names_the_other(spark):
+    from tidemark.operators.ranges import validate_range_requests
+
+    requests = spark.createDataFrame([(i, "t", 0, 5, None) for i in (1, 2, 3)] + [(4, "t", 0, 6, 7)],
+                                     "request_id long, topic string, partition int, from_offset long, until_offset long")
+    bounds = spark.createDataFrame([("t", 0, 0, 100)], "topic string, partition int, earliest_offset long, latest_offset long")
+    found = {r.request_id: r.duplicate_of for r in validate_range_requests(requests, bounds).collect()}
+    assert found == {1: 2, 2: 1, 3: 1, 4: None}
+
+
+def test_printed_record_stays_on_one_line(spark, tmp_path):
+    from tidemark.sinks.output import print_lines
+
+    print_lines(spark.createDataFrame([("a\nb", "c\\n\r"), (None, "d")], "key string, value string"), f"{tmp_path}/lines")
+    lines = sorted(r.value for r in spark.read.text(f"{tmp_path}/lines").collect())
+    assert lines == ["key=a\\nb value=c\\\\n\\r", "key=null value=d"]

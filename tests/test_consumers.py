@@ -247,3 +247,61 @@ def test_started_group_runs_until_stopped(spark, sf0001):
 def test_catch_up_for_every_group_matches_the_start_rule(spark, sf0001, group):
     df = consume.catch_up_available_now(spark, sf0001, group_id=group)
     assert rows_of(df) == records_from(sf0001, starts(sf0001, group))
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_interleaved_files_one_per_micro_batch_lose_nothing(spark, sf0001, tmp_path, newest_first):
+    """Files that hold every third offset, read one at a time, by runs that stop and go on with the same state."""
+    import os
+    import shutil
+
+    for name in os.listdir(sf0001):
+        if not name.startswith("log_records"):
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    records = spark.read.parquet(os.path.join(sf0001, "log_records.parquet"))
+    (tmp_path / "log_records.parquet").mkdir()
+    state = str(tmp_path / "state")
+    seen = 0
+    for part in (2, 0, 1) if newest_first else (0, 1, 2):
+        made = tmp_path / f"part-{part}"
+        records.where(F.col("offset") % 3 == part).coalesce(1).write.parquet(str(made))
+        file = next(f for f in os.listdir(made) if f.startswith("part-"))
+        shutil.copy(made / file, tmp_path / "log_records.parquet" / f"part-{part}.parquet")
+        _run, c = consume.run_group(spark, str(tmp_path), GROUP, {"availableNow": True}, recover_first=False, state_dir=state)
+        delivered = rows_of(read_batches(spark, c.output_root, OUTPUT_SCHEMA).select(*COLS))
+        assert len(delivered) > seen and len({r[:3] for r in delivered}) == len(delivered)
+        seen = len(delivered)
+    assert delivered == records_from(sf0001, starts(sf0001, GROUP))
+
+
+def test_micro_batches_in_any_order_deliver_every_record(spark, sf0001):
+    t = LogTables(spark, sf0001)
+    run, store = copied_state(spark, t, "any-order")
+    c = JournaledConsumer(spark, GroupConfig.from_table(t.groups(), "fraud-scorer"), store, t.bounds(), f"{run}/output")
+    c.resolve_start(t.groups())
+    for part in (1, 0, 1, 2):
+        c.process(t.records().where(F.col("offset") % 3 == part))
+    delivered = rows_of(read_batches(spark, f"{run}/output", OUTPUT_SCHEMA).select(*COLS))
+    assert delivered == records_from(sf0001, starts(sf0001, "fraud-scorer"))
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_crash_in_a_batch_of_late_records(spark, sf0001, step):
+    t = LogTables(spark, sf0001)
+    run, store = copied_state(spark, t, f"late-{step}")
+    cfg = GroupConfig.from_table(t.groups(), GROUP)
+    first = JournaledConsumer(spark, cfg, store, t.bounds(), f"{run}/output")
+    first.recover(t.records())
+    before = rows_of(read_batches(spark, f"{run}/output", OUTPUT_SCHEMA).select(*COLS))
+    first.resolve_start(t.groups())
+    expected = sorted(before + records_from(sf0001, dict(first.positions)), key=repr)
+    even, odd = (t.records().where(F.col("offset") % 2 == r) for r in (0, 1))
+    first.process(even)
+    first.crash_after = step
+    with pytest.raises(InjectedCrash):
+        first.process(odd)
+    again = JournaledConsumer(spark, cfg, store, t.bounds(), f"{run}/output")
+    again.recover(t.records())
+    again.process(odd)
+    again.process(even)
+    assert rows_of(read_batches(spark, f"{run}/output", OUTPUT_SCHEMA).select(*COLS)) == expected

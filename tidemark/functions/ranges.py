@@ -6,7 +6,9 @@ bucket width cannot suit both ten-offset batches and million-offset replays, so
 each range is put in a length class ``c`` (its length rounded up to a power of two,
 ``2**c``) and bucketed at that width.  A range then touches at most two buckets of
 its class, a bucket holds at most ``2**c`` offsets, and each record is looked at once
-per class present in its partition.  Work stays proportional to records and matches,
+per class present in its partition.  Ranges over ``2**WIDE_CLASS`` offsets get buckets a
+thousandth of their length instead, so the records of a range that spans a whole
+partition spread over many join keys.  Work stays proportional to records and matches,
 with no pair explosion inside hot partitions and no cap on candidates.
 """
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.scan import prefix_scan
 
 MAX_CLASS = 62
+WIDE_CLASS, WIDE_SPLIT = 20, 10
 
 
 def pow2(c: str) -> Column:
@@ -25,16 +28,20 @@ def pow2(c: str) -> Column:
     return F.expr(f"shiftleft(CAST(1 AS BIGINT), {c})")
 
 
-def _length_class(length: Column) -> Column:
-    """About the smallest c with 2**c >= length; any class keeps results exact, a tight one keeps work low."""
+def length_class(length: Column) -> Column:
+    """About the smallest c with 2**c >= length, less for long ranges; never smaller for a longer range.
+
+    Any class keeps results exact, a fitting one keeps work low.
+    """
     lg = F.ceil(F.log2(F.greatest(length, F.lit(1)).cast("double"))).cast("int")
+    lg = F.when(lg > WIDE_CLASS, F.greatest(F.lit(WIDE_CLASS), lg - WIDE_SPLIT)).otherwise(lg)
     return F.least(F.greatest(lg, F.lit(0)), F.lit(MAX_CLASS))
 
 
 def bucket_ranges(ranges: DataFrame, from_col: str = "from_offset", until_col: str = "until_offset") -> DataFrame:
     """Non-empty ranges with their length class ``__rc`` and one row per bucket ``__rb`` they touch."""
     r = ranges.where(F.col(from_col) < F.col(until_col))
-    r = r.withColumn("__rc", _length_class(F.col(until_col) - F.col(from_col)))
+    r = r.withColumn("__rc", length_class(F.col(until_col) - F.col(from_col)))
     w = pow2("__rc")
     lo = F.floor(F.col(from_col) / w).cast("long")
     hi = F.floor((F.col(until_col) - 1) / w).cast("long")

@@ -15,6 +15,7 @@ from tidemark.functions.ranges import (
     bucket_ranges,
     complement_within,
     join_records_to_ranges,
+    length_class,
     merge_intervals,
     pow2,
 )
@@ -181,10 +182,11 @@ def overlapping_batches(journal: DataFrame) -> DataFrame:
     iv = cut(_batch_intervals(journal_entries(journal)))
     b = bucket_ranges(iv)
     w = pow2("__rc")
-    # Each interval is probed at every class present in its partition, so a pair is
-    # met in the coarser interval's class.
+    # Each interval is probed at its own class and the coarser ones of its partition, so
+    # a pair is met in the longer interval's class and no interval is cut finer than needed.
     classes = b.select("group_id", *PARTITION_KEY, "__rc").distinct()
-    probe = iv.join(classes, ["group_id", *PARTITION_KEY]).withColumn(
+    own = length_class(F.col("until_offset") - F.col("from_offset"))
+    probe = iv.join(classes, ["group_id", *PARTITION_KEY]).where(F.col("__rc") >= own).withColumn(
         "__rb", F.explode(F.sequence(
             F.floor(F.col("from_offset") / w).cast("long"),
             F.floor((F.col("until_offset") - 1) / w).cast("long"),

@@ -82,11 +82,15 @@ def validate_range_requests(requests: DataFrame, bounds: DataFrame) -> DataFrame
     # request was repeated (null ends compare equal in grouping).
     key = ["topic", "partition", "from_offset", "until_offset"]
     first = requests.groupBy(*key).agg(F.min("request_id").alias("__first"))
-    second = requests.join(first, key, "inner").where(F.col("request_id") != F.col("__first")) \
-        .groupBy(*key).agg(F.min("request_id").alias("__second"))
-    ids = first.join(second, key, "left")
+    r1, f1 = requests.alias("r"), first.alias("f")
+    second = r1.join(f1, [F.col(f"r.{k}").eqNullSafe(F.col(f"f.{k}")) for k in key]) \
+        .where("r.request_id <> f.__first").groupBy(*[F.col(f"r.{k}").alias(k) for k in key]) \
+        .agg(F.min("r.request_id").alias("__second"))
+    ids = first.unionByName(second.withColumnRenamed("__second", "__first")).groupBy(*key).agg(
+        F.min("__first").alias("__first"), F.max("__first").alias("__second"))
     r = r.join(ids, [r[k].eqNullSafe(ids[k]) for k in key], "left")
-    dup = F.when(F.col("__first") != F.col("request_id"), F.col("__first")).otherwise(F.col("__second"))
+    second_id = F.when(F.col("__second") > F.col("__first"), F.col("__second"))
+    dup = F.when(F.col("__first") != F.col("request_id"), F.col("__first")).otherwise(second_id)
     return r.select("request_id", "verdict", dup.alias("duplicate_of"))
 
 

@@ -32,14 +32,17 @@ def lookback(t: LogTables, hours: float = DEFAULT_LOOKBACK_HOURS) -> _dt.datetim
 
 
 def copied_state(
-    spark: SparkSession, t: LogTables, label: str, journal: bool = True, offsets: bool = True
+    spark: SparkSession, t: LogTables, label: str, journal: bool = True, offsets: bool = True, run: str | None = None
 ) -> tuple[str, StateStore]:
-    """A run folder with working copies of the state tables the job touches."""
-    run = new_run_dir(spark, label)
+    """A run folder with working copies of the state tables the job touches.
+
+    Given ``run``, state already in that folder is used as it is.
+    """
+    run = run or new_run_dir(spark, label)
     store = StateStore(spark, f"{run}/state")
-    if offsets:
+    if offsets and store.offsets.current_path() is None:
         store.offsets.seed(t.offsets())
-    if journal:
+    if journal and store.journal.current_path() is None:
         store.journal.seed(t.journal())
     return run, store
 

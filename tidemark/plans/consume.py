@@ -12,16 +12,18 @@ from tidemark.plans.common import DEFAULT_GROUP, copied_state, tables
 from tidemark.schemas import PARTITION_KEY, RECORD_KEY
 from tidemark.sinks.output import print_lines, read_batches
 from tidemark.sources.tables import LogTables, read_records_stream
-from tidemark.streaming.consumer import OUTPUT_SCHEMA, GroupConfig, JournaledConsumer
+from tidemark.streaming.consumer import OUTPUT_SCHEMA, GroupConfig, Handler, JournaledConsumer, text_records
 from tidemark.streaming.readers import assigned_starts, run_key_value_stream, run_print_stream
 
 CATCH_UP = {"availableNow": True}
 
 
-def _consumer(spark: SparkSession, t: LogTables, group_id: str, label: str) -> tuple[str, JournaledConsumer]:
-    run, store = copied_state(spark, t, label)
+def _consumer(spark: SparkSession, t: LogTables, group_id: str, label: str, state_dir: str | None = None,
+              handler: Handler = text_records) -> tuple[str, JournaledConsumer]:
+    """A group's consumer with its state in ``state_dir``, or in a new folder of its own."""
+    run, store = copied_state(spark, t, label, run=state_dir)
     cfg = GroupConfig.from_table(t.groups(), group_id)
-    return run, JournaledConsumer(spark, cfg, store, t.bounds(), f"{run}/output")
+    return run, JournaledConsumer(spark, cfg, store, t.bounds(), f"{run}/output", handler=handler)
 
 
 def _stream_journaled(spark: SparkSession, t: LogTables, c: JournaledConsumer, run: str, trigger: dict) -> None:
@@ -35,32 +37,38 @@ def _stream_journaled(spark: SparkSession, t: LogTables, c: JournaledConsumer, r
         raise q.exception()
 
 
-def run_group(spark: SparkSession, tables_dir: str, group_id: str, trigger: dict, recover_first: bool) -> tuple[str, JournaledConsumer]:
+def run_group(spark: SparkSession, tables_dir: str, group_id: str, trigger: dict, recover_first: bool,
+              settle: bool = True, state_dir: str | None = None, handler: Handler = text_records) -> tuple[str, JournaledConsumer]:
     """Start a group's journaled consumer: optionally recover, resolve the start, stream, settle.
 
-    After streaming, entries that were left pending behind the new positions are
-    retired: every record they covered at or above the start was delivered again
-    by later batches.
+    Called again with the same ``state_dir``, the group goes on where it stopped; only an
+    empty folder is filled from the tables.  ``handler`` turns each batch's records into
+    its output.  With ``settle``, entries that were left pending behind the new positions
+    are retired afterwards; else they stay for a later recovery.
     """
     t = tables(spark, tables_dir)
-    run, c = _consumer(spark, t, group_id, "consume")
+    run, c = _consumer(spark, t, group_id, "consume", state_dir, handler)
     if recover_first:
         c.recover(t.records())
     c.resolve_start(t.groups())
     _stream_journaled(spark, t, c, run, trigger)
-    c.retire_committed()
+    if settle:
+        c.retire_committed()
     return run, c
 
 
 def start_group(spark: SparkSession, tables_dir: str, group_id: str,
-                trigger: dict | None = None, recover_first: bool = True):
+                trigger: dict | None = None, recover_first: bool = True, state_dir: str | None = None,
+                handler: Handler = text_records):
     """Start a group's journaled consumer and return the running query; it runs until stopped.
 
+    Started again with the same ``state_dir``, the group goes on where it stopped.
+
     The default trigger is the group's configured batch interval.  Pending batches
     are recovered first, then the start is resolved on the recovered positions.
     """
     t = tables(spark, tables_dir)
-    run, c = _consumer(spark, t, group_id, "consume")
+    run, c = _consumer(spark, t, group_id, "consume", state_dir, handler)
     if recover_first:
         c.recover(t.records())
     c.resolve_start(t.groups())
@@ -71,7 +79,7 @@ def start_group(spark: SparkSession, tables_dir: str, group_id: str,
 def consume_with_journal(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP,
                          trigger: dict | None = None) -> DataFrame:
     """Stream a group's topics from its resolved start under the journal; return the written output."""
-    _run, c = run_group(spark, tables_dir, group_id, trigger or CATCH_UP, recover_first=False)
+    _run, c = run_group(spark, tables_dir, group_id, trigger or CATCH_UP, recover_first=False, settle=False)
     return read_batches(spark, c.output_root, OUTPUT_SCHEMA).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "batch_key"
     )

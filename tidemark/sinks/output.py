@@ -11,6 +11,7 @@ batch's ranges, never from Spark's batch id, which restarts at 0 with a new chec
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.sinks import files
@@ -51,9 +52,13 @@ def print_lines(df: DataFrame, path: str, mode: str = "append") -> None:
     """Print one ``key=<key> value=<value>`` line per record into text files under ``path``.
 
     Printing on the driver would pull every record through one process; the lines
-    are written by the tasks that hold the records instead.
+    are written by the tasks that hold the records instead.  Line breaks and backslashes
+    in a key or value are written as ``\\n``, ``\\r`` and ``\\\\``, so a record stays one line.
     """
-    from pyspark.sql import functions as F
+    def shown(c: str) -> F.Column:
+        escaped = F.replace(F.col(c), F.lit("\\"), F.lit("\\\\"))
+        escaped = F.replace(F.replace(escaped, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+        return F.coalesce(escaped, F.lit("null"))
 
-    line = F.format_string("key=%s value=%s", F.coalesce("key", F.lit("null")), F.coalesce("value", F.lit("null")))
+    line = F.format_string("key=%s value=%s", shown("key"), shown("value"))
     df.select(line.alias("value")).write.mode(mode).text(path)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidemark import schemas
 from tidemark.sinks import files
@@ -51,10 +51,11 @@ class AppendOnlyTable:
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def append(self, df: DataFrame) -> None:
-        """Append rows as one small file (one write per step keeps steps atomic)."""
+    def append(self, df: DataFrame, control_rows: bool = True) -> None:
+        """Append rows: a few control rows as one small file, anything else from the tasks that hold it."""
         p = self.current_path() or self._version_path(1)
-        self._conform(df).coalesce(1).write.mode("append").parquet(p)
+        rows = self._conform(df)
+        (rows.coalesce(1) if control_rows else rows).write.mode("append").parquet(p)
 
     def replace(self, df: DataFrame) -> None:
         """Write ``df`` as the next version; readers switch to it when it is complete."""
@@ -69,13 +70,29 @@ class AppendOnlyTable:
         self._conform(df).write.mode("overwrite").parquet(self._version_path(1))
 
 
+DELIVERED = StructType([
+    StructField("group_id", StringType()), StructField("topic", StringType()), StructField("partition", IntegerType()),
+    StructField("offset", LongType()), StructField("batch_key", StringType()),
+])
+STARTS = StructType([
+    StructField("group_id", StringType()), StructField("topic", StringType()), StructField("partition", IntegerType()),
+    StructField("start_offset", LongType()), StructField("seq", LongType()),
+])
+
+
 class StateStore:
-    """The two state tables a consumer group keeps, under one folder."""
+    """The state tables of consumer groups, under one folder.
+
+    Besides the position history and the batch journal: where each group started in each
+    partition, and which offsets its batches have delivered since.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self.offsets = AppendOnlyTable(spark, f"{self.root}/group_offsets", schemas.OFFSETS)
         self.journal = AppendOnlyTable(spark, f"{self.root}/batch_journal", schemas.JOURNAL)
+        self.starts = AppendOnlyTable(spark, f"{self.root}/group_starts", STARTS)
+        self.delivered = AppendOnlyTable(spark, f"{self.root}/delivered_offsets", DELIVERED)
 
     def seed(self, offsets: DataFrame, journal: DataFrame) -> StateStore:
         self.offsets.seed(offsets)

@@ -8,16 +8,18 @@ For every non-empty batch, in this order:
    has the same key;
 2. journal the batch's ranges as begun (status 1);
 3. write its output under its ``batch_key`` folder, all-or-nothing (``sinks.output``);
-4. commit positions forward only: a position moves to a range end only if that raises it;
-5. retire the ranges (status 2).
+4. note which offsets the batch delivered;
+5. commit positions forward only: a position moves to a range end only if that raises it;
+6. retire the ranges (status 2).
 
 A crash after step 2 leaves pending entries; ``recover`` replays them by range,
-rewrites the same folders, commits and retires.  Records below a partition's current
-position are never processed again, so a redelivered micro-batch adds nothing.
-This relies on each partition's offsets arriving in order, as Kafka delivers them
-and as an archive written in offset order and read by file time does; an archive
-whose files arrive out of offset order must be read as one batch (or re-sorted)
-first, or records below the position would be taken for redeliveries.
+rewrites the same folders, commits and retires.
+
+Records may arrive in any order.  A record at or above its partition's position is new.
+One below it, but not below the group's start, is either a redelivery or late; the
+offsets noted in step 4 tell which, and late records go into batches of their own.  So a
+redelivered micro-batch adds nothing, and an archive whose files hold interleaved
+offsets loses nothing.
 Several capped batches may share one Spark job (``batches_per_job``): each keeps its
 own key, ranges and folder, and the four steps still run in order for all of them.
 How much one micro-batch holds is set at the source (``maxOffsetsPerTrigger`` for
@@ -49,7 +51,7 @@ from tidemark.sinks.state import StateStore
 
 Handler = Callable[[DataFrame], DataFrame]
 
-STEPS = ("journal", "output", "commit", "retire")
+STEPS = ("journal", "output", "delivered", "commit", "retire")
 
 
 class InjectedCrash(RuntimeError):
@@ -99,19 +101,24 @@ class GroupConfig:
         if len(rows) != 1:
             raise KeyError(f"consumer group {group_id!r} is not configured")
         r = rows[0]
-        cap = max(1, int(r["max_rate_per_partition"] * r["batch_interval_ms"] // 1000))
+        cap = int(r["max_rate_per_partition"] * r["batch_interval_ms"] // 1000)
+        if cap < 1:
+            raise ValueError(f"consumer group {group_id!r} may not read a single offset per batch at its rate and interval")
         return cls(r["group_id"], list(r["subscribed_topics"]), cap, r["auto_offset_reset"],
                    r["on_missing"], int(r["batch_interval_ms"]))
 
 
-def batch_key(group_id: str, ranges: list[tuple]) -> str:
-    """16 hex digits identifying a batch by its group and sorted (topic, partition, from, until) ranges."""
-    text = group_id + "|" + ";".join(f"{t}:{p}:{lo}:{hi}" for t, p, lo, hi in sorted(ranges))
+def batch_key(group_id: str, ranges: list[tuple], late: bool = False) -> str:
+    """16 hex digits identifying a batch by its group and sorted (topic, partition, from, until) ranges.
+
+    A batch of late records may have the same ranges as one that left them out, so it is told apart.
+    """
+    text = group_id + ("|late|" if late else "|") + ";".join(f"{t}:{p}:{lo}:{hi}" for t, p, lo, hi in sorted(ranges))
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
 def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 @dataclass
@@ -127,6 +134,7 @@ class JournaledConsumer:
     batches_per_job: int = 4096
     crash_after: str | None = None
     positions: dict = field(default_factory=dict)
+    starts: dict = field(default_factory=dict)
     seqs: dict = field(default_factory=dict)
     journal_seq: int = 0
     loaded: bool = False
@@ -144,10 +152,23 @@ class JournaledConsumer:
         pos = current_positions(self._group_offsets()).select("topic", "partition", "next_offset", "seq").collect()
         self.positions = {(r["topic"], r["partition"]): r["next_offset"] for r in pos}
         self.seqs = {(r["topic"], r["partition"]): r["seq"] for r in pos}
+        self.starts = self._stored_starts()
         top = self._group_journal().agg(F.max("seq")).first()[0]
         self.journal_seq = int(top or 0)
         self.loaded = True
 
+    def _stored_starts(self) -> dict:
+        mine = self.store.starts.read().where(F.col("group_id") == F.lit(self.config.group_id))
+        last = mine.groupBy(*PARTITION_KEY).agg(F.max_by("start_offset", "seq").alias("start")).collect()
+        return {(r["topic"], r["partition"]): r["start"] for r in last}
+
+    def _delivered(self) -> DataFrame:
+        return self.store.delivered.read().where(F.col("group_id") == F.lit(self.config.group_id)).drop("group_id")
+
+    def _note_delivered(self, records: DataFrame) -> None:
+        rows = records.select(F.lit(self.config.group_id).alias("group_id"), *PARTITION_KEY, "offset", "batch_key")
+        self.store.delivered.append(rows, control_rows=False)
+
     def ensure_state(self) -> None:
         """Load state once; afterwards this consumer, the group's only writer, keeps it current."""
         if not self.loaded:
@@ -190,7 +211,8 @@ class JournaledConsumer:
         missing = sorted(set(self.config.topics) - known)
         if missing:
             raise UnknownTopicError(f"group {self.config.group_id!r} subscribes to unknown topics {missing}")
-        g = groups.where(F.col("group_id") == F.lit(self.config.group_id))
+        # ``on_missing`` is for planning starts by hand: a running group skips to the log end instead.
+        g = groups.where(F.col("group_id") == F.lit(self.config.group_id)).withColumn("on_missing", F.lit(None).cast("string"))
         # One row per partition of the group's topics: small enough to hold as control rows.
         rows = resolve_start_offsets(g, self.bounds, self._group_offsets()).collect()
         resolved = self.spark.createDataFrame(rows, RESOLVED_SCHEMA)
@@ -206,13 +228,23 @@ class JournaledConsumer:
             self.positions[tp] = r["start_offset"]
             moved = r["position"] is None or r["position"] != r["start_offset"]
             self.seqs[tp] = (r["seq"] or 0) + 1 if moved else r["seq"]
+        # A group that goes on from its position keeps its first start: late records above it are still due.
+        before = self._stored_starts()
+        self.starts = {tp: before[tp] if tp in before and before[tp] <= r["start_offset"] == r["position"] else r["start_offset"]
+                       for r in rows for tp in [(r["topic"], r["partition"])]}
+        new = [(self.config.group_id, *tp, start, self.seqs[tp]) for tp, start in self.starts.items() if before.get(tp) != start]
+        if new:
+            self.store.starts.append(self.spark.createDataFrame(new, self.store.starts.schema))
+        # A policy may send the group back over what it has delivered; it goes on behind that.
+        ends = self._delivered().groupBy(*PARTITION_KEY).agg(F.max("offset")).collect()
+        self._commit([("", t, p, end, end + 1) for t, p, end in ends if (t, p) in self.starts], "delivered before")
         return resolved
 
     # -- one batch -------------------------------------------------------------------
 
     def _floors(self) -> DataFrame:
-        rows = [(t, p, o) for (t, p), o in self.positions.items() if t in self.config.topics]
-        schema = "topic string, partition int, floor long"
+        rows = [(t, p, o, min(o, self.starts.get((t, p), o))) for (t, p), o in self.positions.items() if t in self.config.topics]
+        schema = "topic string, partition int, floor long, start long"
         # One row per subscribed partition: bounded by the topics' partition count.
         return F.broadcast(self.spark.createDataFrame(rows, schema))
 
@@ -222,18 +254,24 @@ class JournaledConsumer:
         recs = (
             records.where(F.col("topic").isin(self.config.topics))
             .join(self._floors(), PARTITION_KEY, "inner")
-            .where(F.col("offset") >= F.col("floor"))
+            .where(F.col("offset") >= F.col("start")).drop("start")
             .distinct()
             .withColumn("slice", F.floor((F.col("offset") - F.col("floor")) / F.lit(cap)).cast("long"))
         )
-        recs = recs.persist()
+        arrived = recs = recs.persist()
+        # Below the position: redelivered, or late.
+        if arrived.where("slice < 0").take(1):
+            late = arrived.where("slice < 0").join(self._delivered(), [*PARTITION_KEY, "offset"], "left_anti")
+            recs = arrived.where("slice >= 0").unionByName(late.select(*arrived.columns)).persist()
         part_top = recs.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("end"))
-        ctl = recs.groupBy(*PARTITION_KEY, "floor", "slice").agg(F.count("*").alias("n")).join(
-            part_top, PARTITION_KEY
-        ).select(
+        ctl = recs.groupBy(*PARTITION_KEY, "floor", "slice").agg(
+            F.min("offset").alias("first"), (F.max("offset") + 1).alias("last")).join(part_top, PARTITION_KEY)
+        # Ranges of late records are tight, so that no two such batches have the same.
+        ctl = ctl.select(
             "slice", *PARTITION_KEY,
-            (F.col("floor") + F.col("slice") * cap).alias("lo"),
-            F.least(F.col("floor") + (F.col("slice") + 1) * cap, F.col("end")).alias("hi"),
+            F.when(F.col("slice") < 0, F.col("first")).otherwise(F.col("floor") + F.col("slice") * cap).alias("lo"),
+            F.when(F.col("slice") < 0, F.col("last")).otherwise(
+                F.least(F.col("floor") + (F.col("slice") + 1) * cap, F.col("end"))).alias("hi"),
         ).persist()
         try:
             first, last = ctl.agg(F.min("slice"), F.max("slice")).first()
@@ -251,7 +289,7 @@ class JournaledConsumer:
                 for r in rows:
                     by_slice.setdefault(r["slice"], []).append((r["topic"], r["partition"], r["lo"], r["hi"]))
                 wave = sorted(by_slice)
-                keys = {sl: batch_key(self.config.group_id, by_slice[sl]) for sl in wave}
+                keys = {sl: batch_key(self.config.group_id, by_slice[sl], sl < 0) for sl in wave}
                 ranges = [(keys[sl], t, p, a, b) for sl in wave for t, p, a, b in sorted(by_slice[sl])]
                 slice_keys = self.spark.createDataFrame(list(keys.items()), "slice long, batch_key string")
                 self._append_journal(ranges, PENDING)
@@ -259,6 +297,8 @@ class JournaledConsumer:
                 out = recs.where(F.col("slice").between(lo_slice, hi_slice)).join(F.broadcast(slice_keys), "slice")
                 write_batches(self.handler(out.drop("floor", "slice")), self.output_root, len(wave))
                 self._crash("output")
+                self._note_delivered(out)
+                self._crash("delivered")
                 self._commit(ranges, "commit")
                 self._crash("commit")
                 self._append_journal(ranges, RETIRED)
@@ -268,6 +308,7 @@ class JournaledConsumer:
         finally:
             ctl.unpersist()
             recs.unpersist()
+            arrived.unpersist()
 
     # -- recovery ------------------------------------------------------------------
 
@@ -294,9 +335,15 @@ class JournaledConsumer:
             raise ExpiredRangeError(f"pending range below the earliest offset: {expired[0].asDict()}")
         rec = prune_to_ranges(records, [r[1:] for r in ranges])
         hits = join_records_to_ranges(rec, rdf).drop("from_offset", "until_offset").distinct()
+        # The range of a batch of late records also holds what only other batches have delivered.
+        noted, place = self._delivered(), [*PARTITION_KEY, "offset"]
+        own = hits.join(noted, [*place, "batch_key"], "left_semi")
+        hits = hits.join(noted, place, "left_anti").unionByName(own)
         write_batches(self.handler(hits), self.output_root,
                       len({r[0] for r in ranges}))
         self._crash("output")
+        self._note_delivered(hits)
+        self._crash("delivered")
         self._commit(ranges, "recovered")
         self._crash("commit")
         self._append_journal(ranges, RETIRED)

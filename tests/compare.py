@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = [
-    "log_records", "partition_bounds", "group_offsets", "batch_journal",
+    "log_records", "partition_bounds", "bounds_history", "group_offsets", "batch_journal",
     "output_manifest", "range_requests", "consumer_groups", "topic_configs",
 ]
 

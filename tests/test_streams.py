@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.compare import duck, norm, rows_of, sql_rows
 from tidemark import schemas
 from tidemark.streaming import monitors
@@ -49,3 +52,23 @@ def test_changelog_upsert_ignores_arrival_order(spark, sf0001, tmp_path):
         "\"key\" is not null) select topic, \"partition\", \"key\", \"offset\", value from w where rn = 1 and value is not null"
     )
     assert got == sql_rows(sf0001, sql, ["topic", "partition", "key", "offset", "value"])
+
+
+def test_merge_that_stops_before_the_switch_loses_nothing(spark, tmp_path, monkeypatch):
+    from tidemark.streaming.tables import BucketedMergedTable
+
+    def newest(df):
+        return df.groupBy("k").agg(F.max_by("v", "at").alias("v"), F.max("at").alias("at"))
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "k int, v string, at int")
+
+    table = BucketedMergedTable(spark, str(tmp_path / "t"), rows((1, "a", 1)).schema, newest, ["k"], buckets=4)
+    table.merge(rows(*[(k, "old", 1) for k in range(20)]))
+    with monkeypatch.context() as m:
+        m.setattr(table.current, "append", lambda df: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            table.merge(rows((3, "new", 2), (21, "new", 2)))
+    assert {r.k: r.v for r in table.read().collect()} == {k: "old" for k in range(20)}
+    table.merge(rows((3, "new", 2), (21, "new", 2)))
+    assert {r.k: r.v for r in table.read().collect()} == {**{k: "old" for k in range(20)}, 3: "new", 21: "new"}

@@ -10,6 +10,8 @@ from tidemark.functions.scan import prefix_scan
 from tidemark.functions.state import HISTORY_ORDER, current_positions
 from tidemark.schemas import PARTITION_KEY, POSITION_KEY, RECORD_KEY
 
+HOUR_MICROS = 3_600_000_000
+
 
 def committed_offsets(offsets: DataFrame) -> DataFrame:
     """Every group's current position per partition, with the deciding row's time and note."""
@@ -176,3 +178,29 @@ def retention_risk(offsets: DataFrame, bounds: DataFrame, topics: DataFrame, rec
         oldest.alias("oldest_unread_at"), "retention_hours",
         expires.alias("expires_at"), left_h.alias("hours_left"),
     )
+
+
+def lag_history(offsets: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Lag and retention loss of each group partition at every broker snapshot since its first commit.
+
+    ``snapshots`` has the columns of the partition bounds, with many ``observed_at``.
+    Commits and snapshots are put in one order of time; the position at a snapshot is the
+    commit with the highest ``seq`` up to then.
+    """
+    commits = offsets.select(*POSITION_KEY, "committed_at", "seq", "next_offset").distinct()
+    taken = snapshots.select(*PARTITION_KEY, "observed_at", "earliest_offset", "latest_offset").distinct()
+    # One row per group and partition; the snapshots are repeated as often as they come back in the result.
+    due = commits.select(*POSITION_KEY).distinct().join(taken, PARTITION_KEY)
+    none = F.lit(None).cast("long")
+    events = commits.select(
+        *POSITION_KEY, F.unix_micros("committed_at").alias("at"), F.lit(0).alias("kind"), "seq", "next_offset",
+        F.lit(None).cast("timestamp").alias("observed_at"), none.alias("earliest_offset"), none.alias("latest_offset"),
+    ).unionByName(due.select(
+        *POSITION_KEY, F.unix_micros("observed_at").alias("at"), F.lit(1).alias("kind"), none.alias("seq"),
+        none.alias("next_offset"), "observed_at", "earliest_offset", "latest_offset"))
+    commit = F.when(F.col("kind") == 0, F.struct("seq", "next_offset"))
+    seen = prefix_scan(events, POSITION_KEY, ["at", "kind", "seq", "next_offset"], commit, "position", width=HOUR_MICROS)
+    position = F.col("position.next_offset")
+    return seen.where("kind = 1 AND position IS NOT NULL").select(
+        *POSITION_KEY, "observed_at", position.alias("next_offset"), (F.col("latest_offset") - position).alias("lag"),
+        F.greatest(F.col("earliest_offset") - position, F.lit(0).cast("long")).alias("expired"))

@@ -185,3 +185,9 @@ def retention_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours left before retention deletes each group partition's next unread record."""
     t = tables(spark, tables_dir)
     return ops.retention_risk(t.offsets(), t.bounds(), t.topics(), t.records())
+
+
+def lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag and retention loss of each group partition at every broker snapshot."""
+    t = tables(spark, tables_dir)
+    return ops.lag_history(t.offsets(), t.read("bounds_history"))

@@ -17,6 +17,7 @@ from tidemark import schemas
 TABLES = {
     "log_records": schemas.RECORDS,
     "partition_bounds": schemas.BOUNDS,
+    "bounds_history": schemas.BOUNDS,
     "group_offsets": schemas.OFFSETS,
     "batch_journal": schemas.JOURNAL,
     "output_manifest": schemas.MANIFEST,

@@ -8,8 +8,9 @@ idempotent, so a micro-batch replayed after a restart changes nothing.
   rewritten whole as the next version of an ``AppendOnlyTable``.
 * ``BucketedMergedTable``: large tables (one row per message key) are stored in hash
   buckets of their key.  A micro-batch reads only the buckets its keys fall in,
-  reduces them together with its rows, stages the result and replaces just those
-  buckets.  If a replacement stops half-way, the replayed micro-batch repeats it.
+  reduces them together with its rows and writes them as new folders; one small append
+  then makes readers use those.  Until it is there the old buckets stay in use, so a
+  merge that stops at any point loses nothing and the replayed micro-batch repeats it.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidemark.sinks import files
 from tidemark.sinks.state import AppendOnlyTable
 
+CURRENT = StructType([StructField("bucket", IntegerType()), StructField("version", StringType()), StructField("seq", LongType())])
+
 Reducer = Callable[[DataFrame], DataFrame]
 
 
@@ -54,6 +57,7 @@ class BucketedMergedTable:
         self.reduce = reduce
         self.key_cols = key_cols
         self.buckets = buckets
+        self.current = AppendOnlyTable(spark, f"{self.path}/current", CURRENT)
 
     @property
     def data_path(self) -> str:
@@ -62,11 +66,16 @@ class BucketedMergedTable:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*self.key_cols), F.lit(self.buckets)).cast("int")
 
-    def _stored(self) -> DataFrame:
-        if not files.exists(self.spark, self.data_path):
-            return self.spark.createDataFrame([], self.schema).withColumn("__bucket", F.lit(0))
-        stored = StructType([*self.schema.fields, StructField("__bucket", IntegerType())])
-        return self.spark.read.schema(stored).parquet(self.data_path)
+    def _folders(self) -> dict[int, str]:
+        """The folder in use for each bucket that has rows: at most ``buckets`` control rows."""
+        latest = self.current.read().groupBy("bucket").agg(F.max_by("version", "seq").alias("version")).collect()
+        return {r["bucket"]: f"{self.data_path}/{r['version']}/__bucket={r['bucket']}" for r in latest}
+
+    def _stored(self, buckets: list[int] | None = None) -> DataFrame:
+        found = [path for b, path in self._folders().items() if (buckets is None or b in buckets) and files.exists(self.spark, path)]
+        if not found:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*found)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         delta = self.reduce(batch).withColumn("__bucket", self._bucket())
@@ -74,16 +83,11 @@ class BucketedMergedTable:
         touched = [r[0] for r in delta.select("__bucket").distinct().collect()]
         if not touched:
             return
-        old = self._stored().where(F.col("__bucket").isin(touched)).drop("__bucket")
-        merged = self.reduce(old.unionByName(delta.drop("__bucket"))).withColumn("__bucket", self._bucket())
-        staging = f"{self.path}/staging/{uuid.uuid4().hex}"
-        merged.write.parquet(staging)  # fixed before the buckets it was read from are replaced
-        staged = self.spark.read.schema(merged.schema).parquet(staging)
-        (
-            staged.repartition("__bucket").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("__bucket").parquet(self.data_path)
-        )
-        files.delete_own(self.spark, staging)
+        merged = self.reduce(self._stored(touched).unionByName(delta.drop("__bucket"))).withColumn("__bucket", self._bucket())
+        version = uuid.uuid4().hex
+        merged.repartition("__bucket").write.partitionBy("__bucket").parquet(f"{self.data_path}/{version}")
+        seq = (self.current.read().agg(F.max("seq")).first()[0] or 0) + 1
+        self.current.append(self.spark.createDataFrame([(b, version, seq) for b in touched], self.current.schema))
 
     def read(self) -> DataFrame:
-        return self._stored().drop("__bucket")
+        return self._stored()

@@ -38,3 +38,22 @@ def test_read_requested_ranges_against_brute_force(spark, request, dataset):
             want.append((t, p, o, text(k), text(v), n))
     got = rows_of(journal.read_requested_ranges(spark, d))
     assert got == sorted(want, key=repr)
+
+
+def test_daily_loads_deliver_what_the_log_gained(spark, sf0001, tmp_path):
+    from tests.compare import duck, rows_of
+    from tests.expected import text
+    from tidemark.plans.consume import daily_incremental_load
+
+    con = duck(sf0001)
+    days = con.sql('''select cast(observed_at as date), topic, "partition", max(earliest_offset), max(latest_offset)
+        from bounds_history group by all order by 1''').fetchall()
+    records = con.sql('select distinct topic, "partition", "offset", "key", value from log_records').fetchall()
+    saved, expected = {}, []
+    for day, topic, partition, earliest, latest in days:
+        begin = max(saved.get((topic, partition), earliest), earliest)
+        expected += [(day, t, p, o, text(k), text(v)) for t, p, o, k, v in records if (t, p) == (topic, partition) and begin <= o < latest]
+        saved[topic, partition] = max(begin, latest)
+    state = str(tmp_path / "loads")
+    assert rows_of(daily_incremental_load(spark, sf0001, state)) == sorted(expected, key=repr)
+    assert rows_of(daily_incremental_load(spark, sf0001, state)) == sorted(expected, key=repr)

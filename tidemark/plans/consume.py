@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from tidemark.functions.state import current_positions
+from tidemark.functions.state import current_positions, pending_entries
 from tidemark.functions.text import decode_utf8
 from tidemark.operators.ranges import read_offset_ranges
 from tidemark.plans.common import DEFAULT_GROUP, copied_state, tables
 from tidemark.schemas import PARTITION_KEY, RECORD_KEY
+from tidemark.session import new_run_dir
 from tidemark.sinks.output import print_lines, read_batches
+from tidemark.sinks.state import AppendOnlyTable
 from tidemark.sources.tables import LogTables, read_records_stream
 from tidemark.streaming.consumer import OUTPUT_SCHEMA, GroupConfig, Handler, JournaledConsumer, text_records
 from tidemark.streaming.readers import assigned_starts, run_key_value_stream, run_print_stream
@@ -126,9 +131,6 @@ def print_offset_ranges(spark: SparkSession, tables_dir: str, ranges: list[tuple
     By default the ranges are the journal's pending entries of every group: what was
     in flight when the consumers stopped.
     """
-    from tidemark.functions.state import pending_entries
-    from tidemark.session import new_run_dir
-
     t = tables(spark, tables_dir)
     if ranges is None:
         rows = pending_entries(t.journal()).select("topic", "partition", "from_offset", "until_offset").distinct().collect()
@@ -151,8 +153,6 @@ def print_assigned_stream(spark: SparkSession, tables_dir: str, assignments: lis
     from that position.  Runs on a 500 ms trigger until stopped; here it stops once
     everything available was processed.
     """
-    from tidemark.session import new_run_dir
-
     t = tables(spark, tables_dir)
     if assignments is None:
         rows = current_positions(t.offsets().where(F.col("group_id") == group_id)).select(
@@ -167,3 +167,46 @@ def print_assigned_stream(spark: SparkSession, tables_dir: str, assignments: lis
     q.stop()
     back = spark.read.schema("topic string, partition int, offset long, key string, value string, batch_id long")
     return back.parquet(f"{run}/records").select("topic", "partition", "offset", "key", "value")
+
+
+LOADED = StructType([
+    StructField("load_date", DateType()), StructField("topic", StringType()), StructField("partition", IntegerType()),
+    StructField("next_offset", LongType()),
+])
+
+
+def load_day(spark: SparkSession, t: LogTables, state_dir: str, day: datetime.date) -> None:
+    """Deliver what the log gained up to the last broker snapshot of ``day``, from the positions saved before.
+
+    The output goes to the day's own folder, replacing what a crashed run left there; the
+    positions are saved after it is complete.  So a run can be repeated.
+    """
+    saved = AppendOnlyTable(spark, f"{state_dir}/positions", LOADED)
+    before = saved.read().where(F.col("load_date") < F.lit(day)).groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("saved"))
+    bounds = t.read("bounds_history").where(F.to_date("observed_at") == F.lit(day)).groupBy(*PARTITION_KEY).agg(
+        F.max_by(F.struct("earliest_offset", "latest_offset"), "observed_at").alias("b"))
+    # One row per partition of the broker.
+    due = bounds.join(before, PARTITION_KEY, "left").select(
+        *PARTITION_KEY, F.greatest("saved", "b.earliest_offset").alias("begin"), F.col("b.latest_offset").alias("end"))
+    records = t.records().join(F.broadcast(due), PARTITION_KEY).where("offset >= begin AND offset < end")
+    records.select(*RECORD_KEY, decode_utf8("key").alias("key"), decode_utf8("value").alias("value")).distinct().write.mode(
+        "overwrite").parquet(f"{state_dir}/records/load_date={day}")
+    saved.append(due.select(F.lit(day).alias("load_date"), *PARTITION_KEY, F.greatest("begin", "end").alias("next_offset")))
+
+
+def daily_incremental_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One run for each day with a broker snapshot, each on the positions the one before has saved.
+
+    Days that ``state_dir`` already holds are not loaded again.
+    """
+    t = tables(spark, tables_dir)
+    state_dir = state_dir or new_run_dir(spark, "daily-load")
+    done = {r[0] for r in AppendOnlyTable(spark, f"{state_dir}/positions", LOADED).read().select("load_date").distinct().collect()}
+    days = t.read("bounds_history").select(F.to_date("observed_at").alias("day")).distinct().orderBy("day").collect()
+    for (day,) in days:
+        if day not in done:
+            load_day(spark, t, state_dir, day)
+    schema = "topic string, partition int, offset long, key string, value string, load_date date"
+    if not days:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{state_dir}/records").select("load_date", *RECORD_KEY, "key", "value")

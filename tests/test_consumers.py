@@ -305,3 +305,34 @@ def test_crash_in_a_batch_of_late_records(spark, sf0001, step):
     again.process(odd)
     again.process(even)
     assert rows_of(read_batches(spark, f"{run}/output", OUTPUT_SCHEMA).select(*COLS)) == expected
+
+
+def test_dead_letters_are_set_aside_once(spark, sf0001, tmp_path):
+    import json
+
+    from tests.compare import duck
+
+    state = str(tmp_path / "group")
+    df = consume.consume_with_dead_letters(spark, sf0001, "fraud-scorer", state_dir=state)
+    values = {tuple(r[:3]): r[3] for r in duck(sf0001).sql('select distinct topic, "partition", "offset", value from log_records').fetchall()}
+
+    def outcome(value):
+        if value is None:
+            return "deleted"
+        try:
+            return "accepted" if isinstance(json.loads(bytes(value).decode()), dict) else "rejected"
+        except ValueError:
+            return "rejected"
+
+    expected = [(*r[:3], outcome(values[r[:3]])) for r in records_from(sf0001, starts(sf0001, "fraud-scorer"))]
+    assert rows_of(df) == sorted(expected, key=repr)
+    aside = {tuple(r[:3]): bytes(r[3]) for r in consume.dead_letters(spark, state).collect()}
+    assert aside == {r[:3]: bytes(values[r[:3]]) for r in expected if r[3] == "rejected"} and aside
+
+
+def test_json_object_check():
+    from tidemark.streaming.handlers import is_json_object
+
+    good = [b"{}", b' {"a": [1, -2.5e3, null]}\n', b'{"a":1,"a":2}', b'{"n": ' + b"9" * 5000 + b"}"]
+    bad = [b"", b"[]", b"{} {}", b'{"a": NaN}', b'{"a": "\xff"}', b"{'a': 1}", b'{"a": 01}', b"\xef\xbb\xbf{}"]
+    assert all(map(is_json_object, good)) and not any(map(is_json_object, bad))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tidemark.sinks.output import print_lines, read_batches
 from tidemark.sinks.state import AppendOnlyTable
 from tidemark.sources.tables import LogTables, read_records_stream
 from tidemark.streaming.consumer import OUTPUT_SCHEMA, GroupConfig, Handler, JournaledConsumer, text_records
+from tidemark.streaming.handlers import is_json_object, with_dead_letters
 from tidemark.streaming.readers import assigned_starts, run_key_value_stream, run_print_stream
 
 CATCH_UP = {"availableNow": True}
@@ -90,6 +92,28 @@ def consume_with_journal(spark: SparkSession, tables_dir: str, group_id: str = D
     )
 
 
+JUDGED = "topic string, partition int, offset long, outcome string, rejected_value binary, batch_key string"
+
+
+def consume_with_dead_letters(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP,
+                              accepts: Callable[[bytes], bool] = is_json_object, state_dir: str | None = None) -> DataFrame:
+    """Run ``accepts`` on every record of a group and return each record's outcome.
+
+    Rejected records do not stop the group: they are set aside with their bytes
+    (``dead_letters``) and their batches are committed and retired like any other.
+    """
+    _run, c = run_group(spark, tables_dir, group_id, CATCH_UP, recover_first=False, settle=False, state_dir=state_dir,
+                        handler=with_dead_letters(accepts))
+    judged = StructType.fromDDL(JUDGED)
+    return read_batches(spark, c.output_root, judged).select("topic", "partition", "offset", "outcome")
+
+
+def dead_letters(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The records that a group with its state in ``state_dir`` has rejected, with their unchanged bytes."""
+    judged = read_batches(spark, f"{state_dir}/output", StructType.fromDDL(JUDGED))
+    return judged.where("outcome = 'rejected'").select("topic", "partition", "offset", F.col("rejected_value").alias("value"), "batch_key")
+
+
 def catch_up_available_now(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
     """Consume everything available at start in rate-capped batches, then stop."""
     _run, c = run_group(spark, tables_dir, group_id, CATCH_UP, recover_first=False)

@@ -14,11 +14,13 @@ only be at-least-once, while the batch folder makes the returned rows exactly-on
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tidemark.streaming.consumer import Handler, text_records
 
@@ -55,6 +57,39 @@ def per_record(**columns: Column) -> Handler:
     return handler
 
 
+def is_json_object(value: bytes) -> bool:
+    """Whether the bytes are valid UTF-8 and exactly one JSON object (RFC 8259)."""
+    def refuse(_: str) -> None:
+        raise ValueError("not a JSON number")
+
+    try:
+        # Numbers are left unread: any length is valid.
+        return isinstance(json.loads(value.decode("utf-8"), parse_int=str, parse_float=str, parse_constant=refuse), dict)
+    except ValueError:
+        return False
+
+
+def with_dead_letters(accepts: Callable[[bytes], bool] = is_json_object) -> Handler:
+    """Run ``accepts`` on the value of every record and write what became of it.
+
+    ``outcome`` is ``deleted`` for a null value, else ``accepted`` or ``rejected``.  A
+    rejected record keeps its unchanged bytes in ``rejected_value``; being in the same
+    folder as its batch, it is set aside exactly once.
+    """
+
+    @F.pandas_udf(BooleanType())
+    def accepted(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: v is not None and bool(accepts(bytes(v)))).astype(bool)
+
+    def handler(batch: DataFrame) -> DataFrame:
+        judged = batch.withColumn("ok", accepted("value"))
+        outcome = F.when(F.col("value").isNull(), "deleted").when(F.col("ok"), "accepted").otherwise("rejected")
+        return judged.select("topic", "partition", "offset", outcome.alias("outcome"),
+                             F.when(outcome == "rejected", F.col("value")).alias("rejected_value"), "batch_key")
+
+    return handler
+
+
 def value_length() -> Column:
     """An example per-record expression: the payload's length in bytes."""
     return F.octet_length(F.col("value").cast("binary"))

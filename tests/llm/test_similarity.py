@@ -6,7 +6,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.conftest import prose
 from tidemark.llm.components import connected_components
 from tidemark.llm.neighbours import nearest
-from tidemark.llm.repeats import without_repeats
+from tidemark.llm.repeats import repeated_spans, without_repeats
 from tidemark.llm.simhash import near_duplicate_groups, near_links
 
 
@@ -73,6 +73,13 @@ def test_repeated_strings(spark, odd_docs, odd_texts, no_docs):
     assert without_repeats(no_docs).count() == 0
 
 
+def test_crowded_keys_give_the_same_spans(spark, odd_docs, odd_texts):
+    def covered(crowd):
+        return {r.doc: {i for s in r.spans for i in range(s.start, s.end)} for r in repeated_spans(odd_docs, crowd=crowd).collect()}
+
+    assert covered(1) == covered(10**6) != {}
+
+
 def test_repeated_rows_count_as_one_document(spark):
     docs = spark.createDataFrame([(1, prose(7, 50))] * 2, "doc_id int, text string")
     assert {r.n_spans for r in without_repeats(docs).collect()} == {0}

@@ -11,6 +11,8 @@ A byte goes if a string of ``length`` bytes over it also starts earlier in the c
    They are gathered by key into shards.  Each shard is indexed by a run-length compressed
    Burrows-Wheeler transform with samples at the run borders, from which the matching
    statistics of all positions are streamed; long matches are marked, except the earliest.
+   A key that very many segments have, such as one in a line that most documents hold, would
+   make a shard too large; its windows are compared one by one, by their hashes.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tidemark.llm.common import text_slices, written
 from tidemark.llm.fm_index import suffix_order
@@ -31,6 +33,8 @@ from tidemark.llm.fm_index import suffix_order
 _GRAM = 32
 #: Text that one index holds; up to 2 million positions are sorted fastest.
 SHARD_BYTES = 3 << 19
+#: Segments of one key that go into one index.
+CROWD = 8192
 
 
 def _sliding(values: np.ndarray, wide: int, pick: np.ufunc) -> np.ndarray:
@@ -113,7 +117,9 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
         yield int(part[0]), int(part[-1]) + 1
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100, crowd: int = CROWD,
+) -> DataFrame:
     """``doc`` and ``spans``, the byte ranges to remove (unmerged), of each document that has any.
 
     Earlier means a smaller key, or the same document and an earlier start.  Rows with
@@ -146,12 +152,12 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         .withColumn("n", F.count("*").over(of_key))
         .withColumn("differ", F.min("content").over(of_key) != F.max("content").over(of_key)).where("n > 1 OR inner")
         .withColumn("place", F.rank().over(Window.partitionBy("key", "content").orderBy("doc", "start")))
-        .where("place > 1 OR differ OR inner").drop("n", "differ", "inner", "content"), "repeated-segments")
+        .where("place > 1 OR differ OR inner").withColumn("crowded", F.col("n") > crowd).drop("n", "differ", "inner", "content"), "repeated-segments")
     copies = marked.where("place > 1").select("doc", "start", "end")
     edges = marked.where("place = 1").distinct()
-    size = edges.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    size = edges.where("NOT crowded").agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     shards = math.ceil(max(1, size) / SHARD_BYTES)
-    wanted = edges.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "end")).alias("segments"))
+    wanted = edges.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "end", "crowded")).alias("segments"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -159,10 +165,12 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             for row, (value, found) in enumerate(zip(batch.column("text"), batch.column("segments"))):
                 data = value.as_py().encode()
                 for s in found.as_py():
-                    rows.append(row)
-                    keys.append(s["key"])
-                    starts.append(s["start"])
-                    parts.append(data[s["start"]: s["end"]])
+                    # A crowded key's windows are known by their hashes, and have no key.
+                    places = range(s["start"], s["end"] - length + 1) if s["crowded"] else [s["start"]]
+                    rows += [row] * len(places)
+                    keys += [None if s["crowded"] else s["key"]] * len(places)
+                    starts += places
+                    parts += [xxh3_128_digest(data[a: a + length]) for a in places] if s["crowded"] else [data[s["start"]: s["end"]]]
             yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(rows, pa.int64())), pa.array(keys, pa.int64()), pa.array(
                 starts, pa.int32()), pa.array(parts, pa.binary())], names=["doc", "key", "start", "part"])
 
@@ -180,11 +188,15 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             ends.append(b + begin + length - 1)
         return pa.table({"doc": table.column("doc").take(pa.array(rows, pa.int64())), "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
 
-    parts = source.join(wanted, source["doc"].eqNullSafe(wanted["doc"])).select(source["doc"], "text", "segments").mapInArrow(
-        cut_out, f"doc {doc_type}, key long, start int, part binary").distinct()
-    matches = parts.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).applyInArrow(
+    parts = written(source.join(wanted, source["doc"].eqNullSafe(wanted["doc"])).select(source["doc"], "text", "segments").mapInArrow(
+        cut_out, f"doc {doc_type}, key long, start int, part binary"), "repeated-parts")
+    windows = parts.where("key IS NULL").select("doc", "start", "part")
+    first = windows.groupBy("part").agg(F.min(F.struct("doc", "start")).alias("first"))
+    later = windows.join(first, "part").where(F.struct("doc", "start") > F.col("first")).select(
+        "doc", "start", (F.col("start") + length).alias("end"))
+    matches = parts.where("key IS NOT NULL").distinct().groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).applyInArrow(
         lambda table: mark(table.select(["doc", "start", "part"])), f"doc {doc_type}, start int, end int")
-    return copies.union(matches).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return copies.union(matches).union(later).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def without_spans(data: bytes, spans: list[dict]) -> tuple[bytes, int]:

@@ -17,7 +17,6 @@ A byte goes if a string of ``length`` bytes over it also starts earlier in the c
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 

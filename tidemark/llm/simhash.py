@@ -10,7 +10,6 @@ exclusive-or and bit counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

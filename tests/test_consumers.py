@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
-from tests.expected import records_from, starts
+from tests.compare import duck, rows_of
+from tests.expected import records_from, starts, text
 from tidemark.functions.state import current_positions, pending_entries
 from tidemark.plans import consume
 from tidemark.plans.common import copied_state
 from tidemark.sinks.output import read_batches
+from tidemark.sinks.state import StateStore
 from tidemark.sources.tables import LogTables
 from tidemark.streaming.consumer import (
     OUTPUT_SCHEMA,
@@ -336,3 +337,59 @@ def test_json_object_check():
     good = [b"{}", b' {"a": [1, -2.5e3, null]}\n', b'{"a":1,"a":2}', b'{"n": ' + b"9" * 5000 + b"}"]
     bad = [b"", b"[]", b"{} {}", b'{"a": NaN}', b'{"a": "\xff"}', b"{'a': 1}", b'{"a": 01}', b"\xef\xbb\xbf{}"]
     assert all(map(is_json_object, good)) and not any(map(is_json_object, bad))
+
+
+def _totals(tables_dir: str) -> list[tuple]:
+    start, totals = starts(tables_dir, GROUP), {}
+    rows = duck(tables_dir).sql('select distinct topic, "partition", "offset", "key", value from log_records').fetchall()
+    for t, p, o, k, v in rows:
+        if (t, p) in start and o >= start[(t, p)]:
+            n, size = totals.get((t, text(k)), (0, 0))
+            totals[(t, text(k))] = n + 1, size + len(v or b"")
+    return sorted(((t, k, n, size) for (t, k), (n, size) in totals.items()), key=repr)
+
+
+def test_key_totals_count_each_record_once_across_a_failed_run_and_a_restart(spark, sf0001, tmp_path):
+    def fails(batch):
+        raise RuntimeError("stopped")
+
+    state = str(tmp_path / "state")
+    with pytest.raises(Exception, match="stopped"):
+        consume.run_group(spark, sf0001, GROUP, {"availableNow": True}, recover_first=True, state_dir=state, handler=fails, own_journal=True)
+    for _ in range(2):
+        assert rows_of(consume.consume_key_totals(spark, sf0001, state_dir=state)) == _totals(sf0001)
+
+
+MISSED = """
+with pos as (select group_id, topic, "partition", arg_max(next_offset, (seq, next_offset)) as hi, arg_min(next_offset, (seq, next_offset)) as lo
+             from group_offsets group by all)
+select distinct p.group_id, r.topic, r."partition", r."offset", r."key", r.value from log_records r
+join pos p on p.topic = r.topic and p."partition" = r."partition" and r."offset" >= p.lo and r."offset" < p.hi
+where not exists (select 1 from batch_journal j where j.group_id = p.group_id and j.topic = r.topic and j."partition" = r."partition"
+                  and j.from_offset <= r."offset" and r."offset" < j.until_offset)
+"""
+
+
+@pytest.mark.parametrize("dataset", ["sf0001", "odd"])
+def test_backfill_delivers_what_no_batch_held(spark, request, tmp_path, dataset):
+    tables_dir, state = request.getfixturevalue(dataset), str(tmp_path / "state")
+    want = sorted(((g, t, p, o, text(k), text(v)) for g, t, p, o, k, v in duck(tables_dir).sql(MISSED).fetchall()), key=repr)
+    assert want
+    assert rows_of(consume.backfill_missed_records(spark, tables_dir, state)) == want
+    store = StateStore(spark, f"{state}/state")
+    assert store.journal.read().where("batch_key LIKE 'backfill-%'").count() > 0
+    assert pending_entries(store.journal.read()).where("batch_key LIKE 'backfill-%'").count() == 0
+    assert consume.backfill_missed_records(spark, tables_dir, state).count() == 0
+
+
+def test_backfill_that_stopped_before_its_output_is_finished_by_the_next_run(spark, sf0001, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(consume, "write_batches", stop)
+        with pytest.raises(RuntimeError):
+            consume.backfill_missed_records(spark, sf0001, state)
+    assert consume.backfill_missed_records(spark, sf0001, state).count() == len(duck(sf0001).sql(MISSED).fetchall())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck, norm, rows_of, sql_rows
 from tidemark import schemas
+from tidemark.plans import streams
 from tidemark.streaming import monitors
 
 
@@ -72,3 +73,15 @@ def test_merge_that_stops_before_the_switch_loses_nothing(spark, tmp_path, monke
     assert {r.k: r.v for r in table.read().collect()} == {k: "old" for k in range(20)}
     table.merge(rows((3, "new", 2), (21, "new", 2)))
     assert {r.k: r.v for r in table.read().collect()} == {**{k: "old" for k in range(20)}, 3: "new", 21: "new"}
+
+
+def test_lag_monitor_goes_on_from_its_table_and_ignores_older_news(spark, sf0001, tmp_path):
+    state = str(tmp_path / "state")
+    first = rows_of(streams.stream_lag_monitor(spark, sf0001, state))
+    assert first and rows_of(streams.stream_lag_monitor(spark, sf0001, state)) == first
+    # Every commit again, each in a stream of its own, on the stored table.
+    commits = spark.readStream.schema(schemas.OFFSETS).parquet(f"{sf0001}/{{group_offsets.parquet}}")
+    ends = spark.readStream.schema(schemas.BOUNDS).parquet(f"{sf0001}/{{bounds_history.parquet}}").where("observed_at < '1970-01-02'")
+    q, table = monitors.run_lag_monitor(spark, commits, ends, f"{state}/table", str(tmp_path / "other"), {"availableNow": True})
+    q.awaitTermination()
+    assert rows_of(table.read()) == first

@@ -106,14 +106,30 @@ def commit_frontier(offsets: DataFrame, journal: DataFrame) -> DataFrame:
     )
 
 
+def _committed_spans(offsets: DataFrame) -> DataFrame:
+    """Per group partition, its first position ``base_offset`` and its current one, ``position``."""
+    current = current_positions(offsets).select(*POSITION_KEY, F.col("next_offset").alias("position"))
+    return first_positions(offsets).join(current, POSITION_KEY)
+
+
+def missed_ranges(journal: DataFrame, offsets: DataFrame, records: DataFrame, most: int = 1 << 20) -> DataFrame:
+    """Ranges around the records that a group committed past while no batch, finished or not, ever held them.
+
+    A range begins and ends with a missed record and spans at most ``most`` offsets, so
+    that one task can write it.  No offset within it was in any batch of the group.
+    """
+    held = cut(merge_intervals(journal.select(*POSITION_KEY, "from_offset", "until_offset").distinct(), POSITION_KEY))
+    gaps = cut(complement_within(held, _committed_spans(offsets), POSITION_KEY, "base_offset", "position"))
+    hits = join_records_to_ranges(records.select(*RECORD_KEY), gaps)
+    place = [F.col("from_offset").alias("gap"), F.floor(F.col("offset") / most).alias("block")]
+    return hits.groupBy(*POSITION_KEY, *place).agg(
+        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")).drop("gap", "block")
+
+
 def coverage_gaps(journal: DataFrame, offsets: DataFrame, records: DataFrame) -> DataFrame:
     """Offset intervals a group committed past that no retired batch covered, with their archived records."""
-    spans = first_positions(offsets).join(
-        current_positions(offsets).select(*POSITION_KEY, F.col("next_offset").alias("position")),
-        POSITION_KEY,
-    )
     covered = cut(processed_coverage(journal))
-    gaps = cut(complement_within(covered, spans, POSITION_KEY, "base_offset", "position"))
+    gaps = cut(complement_within(covered, _committed_spans(offsets), POSITION_KEY, "base_offset", "position"))
     hits = join_records_to_ranges(records.select(*RECORD_KEY), gaps)
     counts = hits.groupBy(*POSITION_KEY, "from_offset").agg(F.count_distinct("offset").alias("records"))
     return gaps.join(counts, [*POSITION_KEY, "from_offset"], "left").select(

@@ -9,26 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from tidemark.functions.state import current_positions, pending_entries
+from tidemark.functions.ranges import join_records_to_ranges
+from tidemark.functions.scan import cut
+from tidemark.functions.state import PENDING, RETIRED, current_positions, pending_entries
 from tidemark.functions.text import decode_utf8
+from tidemark.operators.journal import missed_ranges
 from tidemark.operators.ranges import read_offset_ranges
 from tidemark.plans.common import DEFAULT_GROUP, copied_state, tables
 from tidemark.schemas import PARTITION_KEY, RECORD_KEY
 from tidemark.session import new_run_dir
-from tidemark.sinks.output import print_lines, read_batches
+from tidemark.sinks.output import print_lines, read_batches, write_batches
 from tidemark.sinks.state import AppendOnlyTable
 from tidemark.sources.tables import LogTables, read_records_stream
 from tidemark.streaming.consumer import OUTPUT_SCHEMA, GroupConfig, Handler, JournaledConsumer, text_records
-from tidemark.streaming.handlers import is_json_object, with_dead_letters
+from tidemark.streaming.handlers import is_json_object, key_totals, with_dead_letters
 from tidemark.streaming.readers import assigned_starts, run_key_value_stream, run_print_stream
 
 CATCH_UP = {"availableNow": True}
 
 
 def _consumer(spark: SparkSession, t: LogTables, group_id: str, label: str, state_dir: str | None = None,
-              handler: Handler = text_records) -> tuple[str, JournaledConsumer]:
+              handler: Handler = text_records, own_journal: bool = False) -> tuple[str, JournaledConsumer]:
     """A group's consumer with its state in ``state_dir``, or in a new folder of its own."""
-    run, store = copied_state(spark, t, label, run=state_dir)
+    run, store = copied_state(spark, t, label, journal=not own_journal, run=state_dir)
     cfg = GroupConfig.from_table(t.groups(), group_id)
     return run, JournaledConsumer(spark, cfg, store, t.bounds(), f"{run}/output", handler=handler)
 
@@ -45,16 +48,18 @@ def _stream_journaled(spark: SparkSession, t: LogTables, c: JournaledConsumer, r
 
 
 def run_group(spark: SparkSession, tables_dir: str, group_id: str, trigger: dict, recover_first: bool,
-              settle: bool = True, state_dir: str | None = None, handler: Handler = text_records) -> tuple[str, JournaledConsumer]:
+              settle: bool = True, state_dir: str | None = None, handler: Handler = text_records,
+              own_journal: bool = False) -> tuple[str, JournaledConsumer]:
     """Start a group's journaled consumer: optionally recover, resolve the start, stream, settle.
 
     Called again with the same ``state_dir``, the group goes on where it stopped; only an
     empty folder is filled from the tables.  ``handler`` turns each batch's records into
     its output.  With ``settle``, entries that were left pending behind the new positions
-    are retired afterwards; else they stay for a later recovery.
+    are retired afterwards; else they stay for a later recovery.  With ``own_journal`` the
+    journal starts empty instead of with the batches that other runs have left.
     """
     t = tables(spark, tables_dir)
-    run, c = _consumer(spark, t, group_id, "consume", state_dir, handler)
+    run, c = _consumer(spark, t, group_id, "consume", state_dir, handler, own_journal)
     if recover_first:
         c.recover(t.records())
     c.resolve_start(t.groups())
@@ -114,6 +119,21 @@ def dead_letters(spark: SparkSession, state_dir: str) -> DataFrame:
     return judged.where("outcome = 'rejected'").select("topic", "partition", "offset", F.col("rejected_value").alias("value"), "batch_key")
 
 
+KEY_TOTALS = "topic string, key string, records long, value_bytes long, batch_key string"
+
+
+def consume_key_totals(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP, state_dir: str | None = None) -> DataFrame:
+    """Running number of records and value bytes per topic and key of a group's stream.
+
+    Called again with the same ``state_dir``, it finishes what was in flight and goes on
+    from the stored totals.
+    """
+    _run, c = run_group(spark, tables_dir, group_id, CATCH_UP, recover_first=True, state_dir=state_dir,
+                        handler=key_totals, own_journal=True)
+    return read_batches(spark, c.output_root, StructType.fromDDL(KEY_TOTALS)).groupBy("topic", "key").agg(
+        F.sum("records").alias("records"), F.sum("value_bytes").alias("value_bytes"))
+
+
 def catch_up_available_now(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
     """Consume everything available at start in rate-capped batches, then stop."""
     _run, c = run_group(spark, tables_dir, group_id, CATCH_UP, recover_first=False)
@@ -137,6 +157,35 @@ def recover_pending_batches(spark: SparkSession, tables_dir: str, group_id: str
     )
 
 
+BACKFILLED = "group_id string, topic string, partition int, offset long, key string, value string, batch_key string"
+_BACKFILL = "backfill-"
+
+
+def backfill_missed_records(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Deliver the records that groups committed past without any batch ever holding them; return those of this run.
+
+    The ranges are journaled as begun, written and then retired; positions stay as they
+    are.  A run that stopped halfway is finished by the next one with the same ``state_dir``.
+    """
+    t = tables(spark, tables_dir)
+    run, store = copied_state(spark, t, "backfill", run=state_dir)
+    last = store.journal.read().groupBy("group_id").agg(F.max("seq").alias("last"))
+    parts = ["group_id", "topic", "partition", "from_offset", "until_offset"]
+    missed = missed_ranges(store.journal.read(), store.offsets.read(), t.records()).join(last, "group_id", "left")
+    store.journal.append(cut(missed.select(
+        *parts, F.concat(F.lit(_BACKFILL), F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, 16)).alias("batch_key"),
+        F.lit(PENDING).alias("status"), (F.coalesce("last", F.lit(0)) + 1).alias("seq"), F.current_timestamp().alias("written_at"))),
+        control_rows=False)
+    begun = cut(pending_entries(store.journal.read()).where(F.col("batch_key").startswith(_BACKFILL)))
+    found = join_records_to_ranges(t.records(), begun.select(*parts, "batch_key"))
+    out = found.select("group_id", *RECORD_KEY, decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "batch_key")
+    write_batches(out.distinct(), f"{run}/output", begun.count())
+    store.journal.append(begun.withColumns({
+        "status": F.lit(RETIRED), "seq": F.col("seq") + 1, "written_at": F.current_timestamp()}), control_rows=False)
+    return read_batches(spark, f"{run}/output", StructType.fromDDL(BACKFILLED)).join(
+        begun.select("batch_key"), "batch_key", "left_semi").select("group_id", *RECORD_KEY, "key", "value")
+
+
 def open_committed_stream(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
     """Resolve and store a group's start, then stream key and value of every record from there."""
     t = tables(spark, tables_dir)

@@ -77,3 +77,18 @@ def stream_pending_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     _finish(q)
     return monitors.pending_summary(table.read())
+
+
+def stream_lag_monitor(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep a table of each group partition's lag from the commit history and the broker snapshots, read as streams.
+
+    Called again with the same ``state_dir``, it goes on from the stored table.
+    """
+    t = tables(spark, tables_dir)
+    run = state_dir or new_run_dir(spark, "lag-monitor")
+    q, table = monitors.run_lag_monitor(
+        spark, _stream(spark, t.path("group_offsets"), schemas.OFFSETS), _stream(spark, t.path("bounds_history"), schemas.BOUNDS),
+        f"{run}/table", f"{run}/checkpoint", CATCH_UP
+    )
+    _finish(q)
+    return table.read()

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from tidemark.functions.text import byte_length, decode_utf8
 from tidemark.streaming.consumer import Handler, text_records
 
 
@@ -90,6 +91,16 @@ def with_dead_letters(accepts: Callable[[bytes], bool] = is_json_object) -> Hand
     return handler
 
 
+def key_totals(batch: DataFrame) -> DataFrame:
+    """Write each batch's number of records and value bytes per topic and key, instead of its records.
+
+    The sum over all batches is the running total: a replayed batch replaces its own share.
+    Keys are compared as text, and null is a key of its own.
+    """
+    return batch.groupBy("batch_key", "topic", decode_utf8("key").alias("key")).agg(
+        F.count("*").alias("records"), F.sum(F.coalesce(byte_length("value"), F.lit(0))).cast("long").alias("value_bytes"))
+
+
 def value_length() -> Column:
     """An example per-record expression: the payload's length in bytes."""
     return F.octet_length(F.col("value").cast("binary"))

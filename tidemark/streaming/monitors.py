@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.state import PENDING
 from tidemark.functions.text import byte_length
-from tidemark.schemas import ENTRY_KEY, POSITION_KEY, RECORD_KEY
+from tidemark.schemas import ENTRY_KEY, PARTITION_KEY, POSITION_KEY, RECORD_KEY
 from tidemark.sinks.state import AppendOnlyTable
 from tidemark.streaming.tables import BucketedMergedTable, MergedTable
 
 THROUGHPUT_SCHEMA = "topic string, window_start timestamp, records long, value_bytes long"
 POSITIONS_SCHEMA = "group_id string, topic string, partition int, next_offset long, seq long"
+SNAPSHOTS_SCHEMA = "topic string, partition int, latest_offset long, observed_at timestamp"
+LAG_SCHEMA = (
+    "group_id string, topic string, partition int, next_offset long, latest_offset long, lag long, observed_at timestamp"
+)
 CHANGELOG_SCHEMA = "topic string, partition int, key binary, offset long, value binary"
 ENTRIES_SCHEMA = (
     "group_id string, batch_key string, topic string, partition int, from_offset long, "
@@ -121,6 +125,34 @@ def run_committed_positions(spark: SparkSession, stream: DataFrame, path: str, c
     return q, table
 
 
+def _snapshot_rule(df: DataFrame) -> DataFrame:
+    w = F.max(F.struct("observed_at", "latest_offset")).alias("w")
+    return df.groupBy(*PARTITION_KEY).agg(w).select(*PARTITION_KEY, "w.latest_offset", "w.observed_at")
+
+
+def run_lag_monitor(spark: SparkSession, commits: DataFrame, snapshots: DataFrame, path: str, checkpoint: str, trigger: dict):
+    """Keep each group partition's lag current from commits and broker snapshots, both streams.
+
+    One query reads both, so news on either side updates the table.  What it keeps is one
+    row per position and one per partition; the newest of each wins, so late or repeated
+    rows change nothing.  A position whose partition has no snapshot yet is left out.
+    """
+    positions = MergedTable(spark, f"{path}/positions", _ddl(spark, POSITIONS_SCHEMA), _position_rule)
+    ends = MergedTable(spark, f"{path}/snapshots", _ddl(spark, SNAPSHOTS_SCHEMA), _snapshot_rule)
+    table = AppendOnlyTable(spark, f"{path}/lag", _ddl(spark, LAG_SCHEMA))
+    news = commits.select(*POSITION_KEY, "next_offset", "seq").unionByName(
+        snapshots.select(*PARTITION_KEY, "latest_offset", "observed_at"), allowMissingColumns=True)
+
+    def update(df: DataFrame, _bid: int) -> None:
+        positions.merge(df.where("observed_at IS NULL"))
+        ends.merge(df.where("observed_at IS NOT NULL"))
+        lag = (F.col("latest_offset") - F.col("next_offset")).alias("lag")
+        table.replace(positions.read().join(ends.read(), PARTITION_KEY).select(
+            *POSITION_KEY, "next_offset", "latest_offset", lag, "observed_at"))
+
+    return news.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(**trigger).start(), table
+
+
 def _entry_rule(df: DataFrame) -> DataFrame:
     w = F.max(F.struct("seq", "status", "written_at")).alias("w")
     return df.groupBy(*ENTRY_KEY).agg(w).select(*ENTRY_KEY, "w.seq", "w.status", "w.written_at")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck, rows_of
 from tests.expected import records_from, starts, text
-from tidemark.functions.state import current_positions, pending_entries
+from tidemark.functions.state import PENDING, current_positions, pending_entries
 from tidemark.plans import consume
 from tidemark.plans.common import copied_state
 from tidemark.sinks.output import read_batches
@@ -15,14 +15,40 @@ from tidemark.sinks.state import StateStore
 from tidemark.sources.tables import LogTables
 from tidemark.streaming.consumer import (
     OUTPUT_SCHEMA,
-    STEPS,
     GroupConfig,
-    InjectedCrash,
     JournaledConsumer,
 )
 
 GROUP = "orders-enricher"
 COLS = ["topic", "partition", "offset", "key", "value"]
+STEPS = ("journal", "output", "delivered", "commit", "retire")
+
+
+class InjectedCrash(RuntimeError):
+    pass
+
+
+class StoppingConsumer(JournaledConsumer):
+    """Stops right after one step of a batch, as a crash there would."""
+
+    crash_after = None
+
+    def _stop(self, step: str) -> None:
+        if self.crash_after == step:
+            raise InjectedCrash(step)
+
+    def _append_journal(self, ranges, status):
+        super()._append_journal(ranges, status)
+        self._stop("journal" if status == PENDING else "retire")
+
+    def _note_delivered(self, records):
+        self._stop("output")
+        super()._note_delivered(records)
+        self._stop("delivered")
+
+    def _commit(self, ranges, note):
+        super()._commit(ranges, note)
+        self._stop("commit")
 
 
 def test_catch_up_delivers_each_record_at_or_above_start_once(spark, sf001):
@@ -108,7 +134,7 @@ def test_crash_after_each_step_then_restart_gives_each_record_once(spark, sf0001
     run, store = copied_state(spark, t, f"crash-{step}")
     cfg = GroupConfig.from_table(t.groups(), GROUP)
     out = f"{run}/output"
-    first = JournaledConsumer(spark, cfg, store, t.bounds(), out, batches_per_job=3)
+    first = StoppingConsumer(spark, cfg, store, t.bounds(), out, batches_per_job=3)
     first.recover(t.records())  # settle inherited pending work before the drill
     first.resolve_start(t.groups())
     expected = records_from(sf0001, dict(first.positions))
@@ -131,7 +157,7 @@ def test_stream_restart_with_and_without_checkpoint(spark, sf0001, tmp_path):
     run, store = copied_state(spark, t, "stream-restart")
     cfg = GroupConfig.from_table(t.groups(), GROUP)
     out = f"{run}/output"
-    c = JournaledConsumer(spark, cfg, store, t.bounds(), out)
+    c = StoppingConsumer(spark, cfg, store, t.bounds(), out)
     c.recover(t.records())  # settle inherited pending work before the drill
     out_before = rows_of(read_batches(spark, out, OUTPUT_SCHEMA).select(*COLS))
     c.resolve_start(t.groups())
@@ -291,7 +317,7 @@ def test_crash_in_a_batch_of_late_records(spark, sf0001, step):
     t = LogTables(spark, sf0001)
     run, store = copied_state(spark, t, f"late-{step}")
     cfg = GroupConfig.from_table(t.groups(), GROUP)
-    first = JournaledConsumer(spark, cfg, store, t.bounds(), f"{run}/output")
+    first = StoppingConsumer(spark, cfg, store, t.bounds(), f"{run}/output")
     first.recover(t.records())
     before = rows_of(read_batches(spark, f"{run}/output", OUTPUT_SCHEMA).select(*COLS))
     first.resolve_start(t.groups())

@@ -51,12 +51,6 @@ from tidemark.sinks.state import StateStore
 
 Handler = Callable[[DataFrame], DataFrame]
 
-STEPS = ("journal", "output", "delivered", "commit", "retire")
-
-
-class InjectedCrash(RuntimeError):
-    """Raised by ``crash_after`` to stop a run between two steps (for recovery drills)."""
-
 
 class ExpiredRangeError(RuntimeError):
     """A pending range starts below the earliest retained offset and cannot be replayed in full."""
@@ -132,7 +126,6 @@ class JournaledConsumer:
     output_root: str
     handler: Handler = text_records
     batches_per_job: int = 4096
-    crash_after: str | None = None
     positions: dict = field(default_factory=dict)
     starts: dict = field(default_factory=dict)
     seqs: dict = field(default_factory=dict)
@@ -174,10 +167,6 @@ class JournaledConsumer:
         if not self.loaded:
             self.load_state()
 
-    def _crash(self, step: str) -> None:
-        if self.crash_after == step:
-            raise InjectedCrash(step)
-
     def _append_journal(self, ranges: list[tuple], status: int) -> None:
         now = _now()
         rows = []
@@ -293,16 +282,11 @@ class JournaledConsumer:
                 ranges = [(keys[sl], t, p, a, b) for sl in wave for t, p, a, b in sorted(by_slice[sl])]
                 slice_keys = self.spark.createDataFrame(list(keys.items()), "slice long, batch_key string")
                 self._append_journal(ranges, PENDING)
-                self._crash("journal")
                 out = recs.where(F.col("slice").between(lo_slice, hi_slice)).join(F.broadcast(slice_keys), "slice")
                 write_batches(self.handler(out.drop("floor", "slice")), self.output_root, len(wave))
-                self._crash("output")
                 self._note_delivered(out)
-                self._crash("delivered")
                 self._commit(ranges, "commit")
-                self._crash("commit")
                 self._append_journal(ranges, RETIRED)
-                self._crash("retire")
                 written += len(wave)
             return written
         finally:
@@ -341,11 +325,8 @@ class JournaledConsumer:
         hits = hits.join(noted, place, "left_anti").unionByName(own)
         write_batches(self.handler(hits), self.output_root,
                       len({r[0] for r in ranges}))
-        self._crash("output")
         self._note_delivered(hits)
-        self._crash("delivered")
         self._commit(ranges, "recovered")
-        self._crash("commit")
         self._append_journal(ranges, RETIRED)
         return len({r[0] for r in ranges})
 

@@ -12,8 +12,6 @@ from tidemark.functions.text import decode_utf8
 from tidemark.schemas import PARTITION_KEY, POSITION_KEY, RECORD_KEY
 
 SLICE_CHUNK = 4096
-# Up to this many caller ranges also become a literal scan filter; longer lists rely on the join.
-PUSHED_RANGES = 64
 
 
 def batch_cap(groups: DataFrame) -> DataFrame:
@@ -131,18 +129,21 @@ def prune_to_ranges(records: DataFrame, ranges: list[tuple]) -> DataFrame:
     """A literal filter for known (topic, partition, from_offset, until_offset) ranges.
 
     Parquet skips files and row groups by these statistics; the exact cut is still
-    the range join.  Few ranges become one condition each; many keep the topic list.
+    the range join.  Each partition gets one condition, from its lowest start to its
+    highest end, however many ranges it has.
     """
-    live = [(t, p, lo, hi) for t, p, lo, hi in ranges if lo < hi]
-    if not live:
+    outer: dict = {}
+    for t, p, lo, hi in ranges:
+        if lo < hi:
+            low, high = outer.get((t, p), (lo, hi))
+            outer[(t, p)] = min(low, lo), max(high, hi)
+    if not outer:
         return records.limit(0)
-    if len(live) > PUSHED_RANGES:
-        return records.where(F.col("topic").isin(sorted({t for t, *_ in live})))
-    pushed = None
-    for t, p, lo, hi in live:
-        c = (F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= lo) & (F.col("offset") < hi)
-        pushed = c if pushed is None else (pushed | c)
-    return records.where(pushed)
+    parts = [(F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= lo) & (F.col("offset") < hi)
+             for (t, p), (lo, hi) in sorted(outer.items())]
+    while len(parts) > 1:  # joined in pairs, so the expression stays shallow with many partitions
+        parts = [a | b for a, b in zip(parts[::2], parts[1::2])] + parts[len(parts) // 2 * 2:]
+    return records.where(parts[0])
 
 
 def read_offset_ranges(records: DataFrame, ranges: list[tuple], spark: SparkSession) -> DataFrame:
@@ -153,4 +154,4 @@ def read_offset_ranges(records: DataFrame, ranges: list[tuple], spark: SparkSess
     """
     r = ranges_frame(spark, ranges)
     rec = prune_to_ranges(records, ranges)
-    return join_records_to_ranges(rec, F.broadcast(r), how="left_semi").distinct()
+    return join_records_to_ranges(rec, r, how="left_semi").distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.scan import prefix_scan
+from tidemark.functions.scan import cut, prefix_scan
 from tidemark.functions.text import byte_length, decode_utf8, is_valid_utf8, lower_hex
 from tidemark.schemas import PARTITION_KEY, RECORD_KEY
 
@@ -113,6 +113,15 @@ def partition_skew(records: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
+def key_counts(records: DataFrame) -> DataFrame:
+    """Records per topic and key, copies once and the null key included.
+
+    Written to the shared folder, so that topic totals and rankings both come from one scan of the archive.
+    """
+    rec = unique_records(records.select(*RECORD_KEY, "key"))
+    return cut(rec.groupBy("topic", "key").agg(F.count("*").alias("records")))
+
+
 def top_keys(records: DataFrame, k: int = 10, spread: int = 256) -> DataFrame:
     """Top ``k`` non-null keys by record count per topic (ties: key bytes ascending).
 
@@ -120,9 +129,9 @@ def top_keys(records: DataFrame, k: int = 10, spread: int = 256) -> DataFrame:
     are first ranked inside ``spread`` hash buckets per topic; the global top ``k`` lies
     within the union of the bucket top ``k`` lists, which is small, and is ranked last.
     """
-    rec = unique_records(records.select(*RECORD_KEY, "key"))
-    totals = rec.groupBy("topic").agg(F.count("*").alias("topic_records"))
-    counts = rec.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count("*").alias("records"))
+    every = key_counts(records)
+    totals = every.groupBy("topic").agg(F.sum("records").alias("topic_records"))
+    counts = every.where(F.col("key").isNotNull())
     order = [F.col("records").desc(), F.col("key").asc()]
     counts = counts.withColumn("__kb", F.pmod(F.xxhash64("key"), F.lit(spread)))
     local = counts.withColumn("__r", F.row_number().over(Window.partitionBy("topic", "__kb").orderBy(*order)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import byte_length
+from tidemark.operators.archive import key_counts
 from tidemark.operators.journal import batch_latency
 from tidemark.schemas import PARTITION_KEY, RECORD_KEY
 
@@ -34,9 +35,9 @@ def approx_hot_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     would bias the hottest keys past the error bound); per-key counts are then
     combined map-side, so a key with a third of all rows costs no more than any other.
     """
-    rec = records.select(*RECORD_KEY, "key").distinct()
-    totals = rec.groupBy("topic").agg(F.count("*").alias("__total"))
-    counts = rec.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count("*").alias("__n"))
+    every = key_counts(records).withColumnRenamed("records", "__n")
+    totals = every.groupBy("topic").agg(F.sum("__n").alias("__total"))
+    counts = every.where(F.col("key").isNotNull())
     return counts.join(totals, "topic").where(F.col("__n") >= F.col("__total") * F.lit(min_share)).select(
         "topic", "key", F.col("__n").cast("double").alias("records_estimate")
     )

@@ -24,8 +24,13 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters, and those whose language the model cannot tell."""
+    """Drop documents without letters, and those whose language the model cannot tell.
+
+    Without a single labelled document there is no model, and every document with a letter stays.
+    """
     model = fit_language_model(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select("*", predicted_language(model, F.col("text")).alias("_language"))
     known = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).drop("_language")

@@ -20,3 +20,9 @@ def test_stages_take_effect(spark, tmp_path):
     assert seen[-1][4] == f"{prose(3, 80)} [secret]" and seen[-1][7] == texts[7]
     final = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in final} == {1, 4, 7} and all(r.n_tokens == len(r.token_ids) > 0 for r in final)
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = {1: prose(1, 80), 2: "é", 3: "123 456", 4: "", 5: None}
+    docs = spark.createDataFrame([(i, t, None) for i, t in texts.items()], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}

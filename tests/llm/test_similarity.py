@@ -1,11 +1,12 @@
 """Near copies, repeats and neighbours against brute force."""
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.conftest import prose
 from tidemark.llm.components import connected_components
-from tidemark.llm.neighbours import nearest
+from tidemark.llm.neighbours import nearest, search_shard
 from tidemark.llm.repeats import repeated_spans, without_repeats
 from tidemark.llm.simhash import near_duplicate_groups, near_links
 
@@ -105,3 +106,18 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 100 and set(found) == set(range(0, 400, 20))
     assert [found[200][k][0] for k in (1, 2)] == [7, 30]
     assert nearest(frame.limit(0), frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("rows, copies", [(5, 0), (25, 0), (25, 9), (240, 9), (240, 30)])
+def test_small_tables_give_all_neighbours_due(rows, copies):
+    vectors = np.random.default_rng(rows).standard_normal((rows, 64))
+    vectors[1: copies + 1] = vectors[0]
+    vectors /= np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
+    ids = np.arange(rows)
+    query_ids, found, _ = search_shard(ids, vectors, ids, vectors, 20, 1.3)
+    due = min(20, rows - 1)
+    assert np.bincount(query_ids, minlength=rows).tolist() == [due] * rows
+    best = {(q, i) for q in ids for i in [i for i in np.argsort(-vectors @ vectors[q], kind="stable") if i != q][:due]}
+    # Equal scores of copies may be a rounding error apart in one product, so those are left out.
+    plain = {(q, i) for q, i in best if i > copies}
+    assert len(plain & set(zip(query_ids.tolist(), found.tolist()))) >= 0.9 * len(plain)

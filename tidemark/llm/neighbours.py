@@ -3,8 +3,9 @@
 Rows are dealt at random over shards of bounded size.  A shard keeps, per tree, its rows
 sorted by a long string of sign bits of random projections.  A query goes down to its
 longest prefix match in every tree at once and then up again in step, one bit shorter in
-all trees each time, until the trees together offer enough candidates.  Those are ranked by
-their exact inner products, and the best of all shards are the answer.
+all trees each time, until the trees together offer enough candidates besides the query
+itself and its copies.  Those are ranked by their exact inner products, and the best of all
+shards are the answer.
 """
 
 from __future__ import annotations
@@ -47,8 +48,12 @@ class HashForest:
         signs = (vectors.astype(np.float32) @ self.planes > 0).reshape(len(vectors), -1, BITS)
         return np.packbits(signs, axis=2).view(">u4")[:, :, 0].astype(np.int64).T.copy()
 
-    def ranges(self, queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end in each tree's order, for each query, of the candidates at the depth where it stops."""
+    def ranges(self, queries: np.ndarray, own: np.ndarray, wanted: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end in each tree's order, for each query, of the candidates at the depth where it stops.
+
+        A query stops once the trees offer ``wanted`` rows, without those that have its strings
+        in full, and ``k`` different rows besides its ``own``; or else with all rows.
+        """
         strings = self.strings(np.column_stack([queries, np.zeros(len(queries))]))
         start = np.zeros(strings.shape, np.int64)
         end = np.full(strings.shape, self.sorted.shape[1], np.int64)
@@ -57,7 +62,13 @@ class HashForest:
             low = strings[:, waiting] >> free << free
             a = np.stack([np.searchsorted(s, x) for s, x in zip(self.sorted, low)])
             b = np.stack([np.searchsorted(s, x) for s, x in zip(self.sorted, low + (1 << free))])
-            enough = (b - a).sum(axis=0) >= wanted
+            if free == 0:
+                # Copies of the query turn up in every tree at every depth and say nothing about other rows.
+                copies = (b - a).min(axis=0) * len(strings)
+            enough = (b - a).sum(axis=0) - copies[waiting] >= wanted
+            # The rows of one tree are all different, so only short ranges have to be counted together.
+            for i in np.flatnonzero(enough & ((b - a).max(axis=0) < k + own[waiting])):
+                enough[i] = len(self.candidates(a[:, i], b[:, i])) >= k + own[waiting[i]]
             start[:, waiting[enough]], end[:, waiting[enough]] = a[:, enough], b[:, enough]
             waiting = waiting[~enough]
             if not len(waiting):
@@ -76,7 +87,8 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     by_id = np.argsort(ids, kind="stable")
     ids, vectors = ids[by_id], vectors[by_id]
     forest = HashForest(vectors)
-    starts, ends = forest.ranges(queries, max(k + 1, math.ceil(effort * len(ids))))
+    own = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids)
+    starts, ends = forest.ranges(queries, own, math.ceil(effort * len(ids)), k)
     found = []
     for first in range(0, len(queries), 256):
         # One product for many queries is faster than a product per candidate; only candidates are ranked.
@@ -100,8 +112,9 @@ def nearest(
     """The ``k`` rows with the largest inner products for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``effort`` is the number of candidates that the trees must offer together before a query
-    stops, in rows of the shard; rows offered by several trees count each time.  More effort finds more
-    of the true neighbours.  Only vectors of equal length are compared, and vectors that are
+    stops, in rows of the shard; rows offered by several trees count each time, copies of the query
+    never.  A query also goes on until it has ``k`` different candidates or all rows of the shard.
+    More effort finds more of the true neighbours.  Only vectors of equal length are compared, and vectors that are
     null, zero or not finite take no part.  Every row is indexed.
     """
     data = F.col(vector).cast("array<double>")

@@ -55,3 +55,12 @@ def test_licenses(spark, odd_docs):
     found = {r.doc_id: r.licenses for r in with_licenses(docs).collect()}
     assert found == {0: "GPL-3.0-only", 1: "ISC", 2: "", 3: "MIT", 4: "", 5: "", 6: ""}
     assert {r.n_licenses for r in with_licenses(odd_docs).collect()} == {0}
+
+
+def test_random_tokens_need_neither_digit_nor_letter(spark):
+    tokens = ["GMPXMVbyXHUfymCDaloV", "73019482655810937264"]  # made up for this test
+    words = ["thequickbrownfoxjumpsoverthelazydog", "articles/some-long-title-of-a-page", "-" * 30, "0" * 24]
+    docs = spark.createDataFrame([(w,) for w in [*tokens, *words * 20]], "text string")
+    screen = fit_randomness_screen(docs)
+    found = docs.distinct().where(F.exists(secret_spans(F.col("text"), screen), lambda s: s["kind"] == "random")).collect()
+    assert {r.text for r in found} == set(tokens)

@@ -112,8 +112,7 @@ def _battery(x: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Long tokens with letters and digits, their class and p-value level (higher: less random)."""
-    mixed = F.filter(_matches(text, TOKEN), lambda m: m["token"].rlike("[0-9]") & m["token"].rlike("[A-Za-z]"))
+    """Long tokens, their class and p-value level (higher: less random)."""
 
     def rate(m: Column) -> Column:
         level = F.floor(-F.log2(F.greatest(_p_value(m["token"]), F.lit(1e-300))) * _LEVELS_PER_HALVING)
@@ -123,7 +122,7 @@ def _candidates(text: Column) -> Column:
             F.concat_ws(":", _encoding(m["token"]), length_class.cast("string")).alias("stratum"),
             F.least(F.greatest(level, F.lit(0)), F.lit(_TOP_LEVEL)).cast("int").alias("level"))
 
-    return F.transform(mixed, rate)
+    return F.transform(_matches(text, TOKEN), rate)
 
 
 @dataclass(frozen=True)

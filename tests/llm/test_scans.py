@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tidemark.llm.licenses import TEMPLATES, with_licenses
+from tidemark.llm.licenses import FULL_TEXTS, TEMPLATES, with_licenses
 from tidemark.llm.secret_scan import RandomnessScreen, fit_randomness_screen, listed, redacted, secret_spans
 
 ASSIGN = re.compile(r'''((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)''')
@@ -64,3 +64,20 @@ def test_random_tokens_need_neither_digit_nor_letter(spark):
     screen = fit_randomness_screen(docs)
     found = docs.distinct().where(F.exists(secret_spans(F.col("text"), screen), lambda s: s["kind"] == "random")).collect()
     assert {r.text for r in found} == set(tokens)
+
+
+def test_licenses_inside_longer_texts(spark):
+    full = dict(FULL_TEXTS)
+    notice = "it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    free = "This program is free software; you can redistribute it and/or modify "
+    cases = [("Copyright 2020 Example Inc. Released under the MIT License. See the LICENSE file.", "MIT"),
+             ("Copyright 2020 Example Inc. " + " ".join(full["MIT"].split()) + " more words " * 200, "MIT"),
+             ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", "Apache-2.0,MIT"),
+             ("// SPDX-License-Identifier: GPL-2.0+", "GPL-2.0-or-later")]
+    cases += [(f"words before {free}{notice.format(title, version)} words after", f"{name}-or-later") for name, title, version in (
+        ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))]
+    cases += [("some words before " + " ".join(body.split()) + " and after", name) for name, body in FULL_TEXTS]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id int, text string").repartition(4)
+    found = {r.doc_id: r.licenses for r in with_licenses(docs).collect()}
+    assert [found[i] for i in range(len(cases))] == [name for _, name in cases]

@@ -166,7 +166,9 @@ def conversation_trie(conversations: DataFrame) -> DataFrame:
         return F.struct(F.unhex(F.substring(name, 1, 32)).alias("digest"), F.length(text).alias("n_chars"))
 
     turns = F.transform(F.coalesce("turns", F.array().cast("array<struct<role:string,text:string>>")), kept)
-    rows = conversations.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long").alias("conv_id"), turns.alias("turns"))
+    # Ranges are found by a first look at all ids; what that reads again is then digests and no texts.
+    rows = written(conversations.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").cast("long").alias("conv_id"), turns.alias("turns")), "conversation-digests")
     shards = rows.repartitionByRange("conv_id").sortWithinPartitions("conv_id").mapInArrow(_shard_tries, _NODES)
     merged = shards.repartition("node").sortWithinPartitions("node", "conv_id").mapInArrow(_merged_tries, _NODES)
     nodes = written(merged.withColumn("parent", F.get("jumps", F.lit(0))), "conversation-nodes")

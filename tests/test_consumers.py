@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import duck, rows_of
 from tests.expected import records_from, starts, text
@@ -219,7 +220,7 @@ def test_per_partition_hook_sees_offset_order(spark, sf0001):
     c = JournaledConsumer(spark, cfg, store, t.bounds(), f"{run}/output", handler=per_partition(first_and_count, schema))
     c.resolve_start(t.groups())
     c.process(t.records())
-    out = spark.read.schema(schema).parquet(f"{run}/output")
+    out = read_batches(spark, f"{run}/output", StructType.fromDDL(schema))
     assert out.agg(F.sum("n")).first()[0] == len(records_from(sf0001, starts(sf0001, GROUP)))
     assert out.agg(F.max("n")).first()[0] <= cfg.cap
 

@@ -179,7 +179,7 @@ def backfill_missed_records(spark: SparkSession, tables_dir: str, state_dir: str
     begun = cut(pending_entries(store.journal.read()).where(F.col("batch_key").startswith(_BACKFILL)))
     found = join_records_to_ranges(t.records(), begun.select(*parts, "batch_key"))
     out = found.select("group_id", *RECORD_KEY, decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "batch_key")
-    write_batches(out.distinct(), f"{run}/output", begun.count())
+    write_batches(out.distinct(), f"{run}/output", begun)
     store.journal.append(begun.withColumns({
         "status": F.lit(RETIRED), "seq": F.col("seq") + 1, "written_at": F.current_timestamp()}), control_rows=False)
     return read_batches(spark, f"{run}/output", StructType.fromDDL(BACKFILLED)).join(

@@ -24,6 +24,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """Number of files and folders directly in ``path``."""
+    p, fs = _fs(spark, path)
+    return len(fs.listStatus(p))
+
+
+def write_whole(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small new file that readers see either complete or not at all."""
+    folder, name = path.rsplit("/", 1)
+    hidden, fs = _fs(spark, f"{folder}/.{name}.tmp")
+    out = fs.create(hidden, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    if not fs.rename(hidden, _fs(spark, path)[0]):
+        raise OSError(f"{path} could not be put in place")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file (a marker)."""
     p, fs = _fs(spark, path)

@@ -1,51 +1,77 @@
-"""Batch output that is all-or-nothing per batch and keyed by ``batch_key``.
-
-Each batch's rows live under ``<root>/batch_key=<key>``.  A write replaces the folders
-of exactly the batches it carries (dynamic partition overwrite), and the job commit
-moves them into place only after every task finished, so a crash leaves either the
-old folder or the new one, never a mix; replaying a batch rewrites the same folder,
-so a restart adds no duplicates.  ``batch_key`` is derived from the group and the
-batch's ranges, never from Spark's batch id, which restarts at 0 with a new checkpoint.
+"""Batch output that is all-or-nothing per batch, on any file system.
+
+Every attempt to write some batches has a folder of its own, with each batch's rows under
+``batch_key=<key>``.  When all of it is written, one small file in the manifest makes the attempt the
+valid one of its batches, and readers follow only the manifest.  So a crash at any
+point leaves the batches as they were, whole, and nothing has to be renamed or
+deleted: object stores, where a rename is a copy, serve as well as HDFS.  Replaying a batch replaces what it
+had written.  ``batch_key`` is derived from the group and the batch's ranges, never from Spark's batch id,
+which restarts at 0 with a new checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.sinks import files
+from tidemark.sinks.state import AppendOnlyTable
+
+MANIFEST = StructType([StructField("batch_key", StringType()), StructField("attempt", StringType())])
+
+
+def manifest(spark: SparkSession, root: str) -> AppendOnlyTable:
+    """Which attempts wrote which batches of ``root``; a batch's greatest attempt is valid."""
+    return AppendOnlyTable(spark, f"{root}/manifest", MANIFEST)
+
+
+def valid_attempts(written: DataFrame) -> DataFrame:
+    return written.groupBy("batch_key").agg(F.max("attempt").alias("attempt"))
+
+
+def last_attempt(spark: SparkSession, root: str) -> int:
+    """Number of the newest valid attempt, 0 before the first."""
+    newest = manifest(spark, root).read().agg(F.max("attempt")).first()[0]
+    return int(newest.split("-")[0]) if newest else 0
+
 
+def write_batches(df: DataFrame, root: str, keys: list[str] | DataFrame, number: int | None = None) -> None:
+    """Write rows carrying a ``batch_key`` column as the new content of the batches in ``keys``.
 
-def write_batches(df: DataFrame, root: str, batches: int | None = None) -> None:
-    """Write rows carrying a ``batch_key`` column, replacing those batches' folders.
+    A batch of ``keys`` without rows becomes empty.  ``number`` orders the attempts; a writer that
+    goes on for long counts them itself instead of looking up the last one each time.
 
     Rows are first gathered by batch: a batch is capped per partition, so one task
     holds it comfortably, and each batch becomes one file instead of one per task.
-    Given the number of batches, the writing tasks are fixed at up to four per core
-    so that many small batch folders are still written in parallel.
+    The writing tasks are fixed at up to four per core so that many small batch folders are
+    still written in parallel.
     """
-    if batches:
-        slots = df.sparkSession.sparkContext.defaultParallelism * 4
-        df = df.repartition(max(1, min(batches, slots)), "batch_key")
+    spark = df.sparkSession
+    number = last_attempt(spark, root) + 1 if number is None else number
+    # Told apart from an attempt with the same number that never finished.
+    attempt = f"{number:012d}-{uuid.uuid4().hex[:8]}"
+    count = len(keys) if isinstance(keys, list) else keys.count()
+    tasks = max(1, min(count, spark.sparkContext.defaultParallelism * 4))
+    df.repartition(tasks, "batch_key").write.partitionBy("batch_key").parquet(f"{root}/data/attempt={attempt}")
+    if isinstance(keys, list):
+        manifest(spark, root).append_rows([(key, attempt) for key in keys])
     else:
-        df = df.repartition("batch_key")
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_key")
-        .parquet(root)
-    )
+        manifest(spark, root).append(keys.select("batch_key", F.lit(attempt).alias("attempt")).distinct())
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Every batch written under ``root``; ``batch_key`` comes back from the folder names.
+    """Every valid batch written under ``root``; ``batch_key`` comes back from the folder names.
 
     The schema is explicit so a key of decimal digits stays text.
     """
-    if not files.exists(spark, root):
+    if not files.exists(spark, f"{root}/data"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    full = StructType([*schema.fields, MANIFEST["attempt"]])
+    data = spark.read.schema(full).parquet(f"{root}/data")
+    return data.join(valid_attempts(manifest(spark, root).read()), ["attempt", "batch_key"], "left_semi").select(*schema.names)
 
 
 def print_lines(df: DataFrame, path: str, mode: str = "append") -> None:

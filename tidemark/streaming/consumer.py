@@ -7,19 +7,22 @@ For every non-empty batch, in this order:
    ``batch_key`` hashed from the group and its sorted ranges, so a redelivered batch
    has the same key;
 2. journal the batch's ranges as begun (status 1);
-3. write its output under its ``batch_key`` folder, all-or-nothing (``sinks.output``);
+3. write its output under its ``batch_key``, all-or-nothing (``sinks.output``);
 4. note which offsets the batch delivered;
 5. commit positions forward only: a position moves to a range end only if that raises it;
 6. retire the ranges (status 2).
 
 A crash after step 2 leaves pending entries; ``recover`` replays them by range,
-rewrites the same folders, commits and retires.
+replaces what these batches had written, commits and retires.
 
 Records may arrive in any order.  A record at or above its partition's position is new.
 One below it, but not below the group's start, is either a redelivery or late; the
 offsets noted in step 4 tell which, and late records go into batches of their own.  So a
 redelivered micro-batch adds nothing, and an archive whose files hold interleaved
-offsets loses nothing.
+offsets loses nothing.  They are kept as bitmaps, a bit per offset.
+
+Every few dozen steps the state tables are compacted, so a restart reads few files however long
+the group has run: of the journal, unfinished entries stay, and the finished ones move to a table of their own.
 Several capped batches may share one Spark job (``batches_per_job``): each keeps its
 own key, ranges and folder, and the four steps still run in order for all of them.
 How much one micro-batch holds is set at the source (``maxOffsetsPerTrigger`` for
@@ -40,13 +43,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark import schemas
+from tidemark.functions.bitmaps import block_of, in_bits, offsets_as_bits
 from tidemark.functions.ranges import join_records_to_ranges
-from tidemark.functions.state import PENDING, RETIRED, current_positions, pending_entries
+from tidemark.functions.state import PENDING, RETIRED, current_positions, journal_entries, pending_entries
 from tidemark.functions.text import decode_utf8
 from tidemark.operators.ranges import prune_to_ranges
 from tidemark.operators.start import UnknownTopicError, position_changes, resolve_start_offsets
 from tidemark.schemas import PARTITION_KEY
-from tidemark.sinks.output import write_batches
+from tidemark.sinks.output import last_attempt, manifest, valid_attempts, write_batches
 from tidemark.sinks.state import StateStore
 
 Handler = Callable[[DataFrame], DataFrame]
@@ -130,6 +134,7 @@ class JournaledConsumer:
     starts: dict = field(default_factory=dict)
     seqs: dict = field(default_factory=dict)
     journal_seq: int = 0
+    attempts: int | None = None
     loaded: bool = False
 
     # -- state -------------------------------------------------------------------
@@ -142,10 +147,16 @@ class JournaledConsumer:
 
     def load_state(self) -> None:
         """Read the group's current positions and journal sequence (control rows only)."""
+        self._load_positions()
+        self.starts = self._stored_starts()
+        self._load_journal_seq()
+
+    def _load_positions(self) -> None:
         pos = current_positions(self._group_offsets()).select("topic", "partition", "next_offset", "seq").collect()
         self.positions = {(r["topic"], r["partition"]): r["next_offset"] for r in pos}
         self.seqs = {(r["topic"], r["partition"]): r["seq"] for r in pos}
-        self.starts = self._stored_starts()
+
+    def _load_journal_seq(self) -> None:
         top = self._group_journal().agg(F.max("seq")).first()[0]
         self.journal_seq = int(top or 0)
         self.loaded = True
@@ -159,8 +170,46 @@ class JournaledConsumer:
         return self.store.delivered.read().where(F.col("group_id") == F.lit(self.config.group_id)).drop("group_id")
 
     def _note_delivered(self, records: DataFrame) -> None:
-        rows = records.select(F.lit(self.config.group_id).alias("group_id"), *PARTITION_KEY, "offset", "batch_key")
-        self.store.delivered.append(rows, control_rows=False)
+        """Note the offsets of records together with the journal rows (``first_seq`` to ``last_seq``) that began their batches."""
+        place = [*PARTITION_KEY, "block", "first_seq", "last_seq"]
+        bits = records.withColumn("block", block_of("offset")).groupBy(*place).agg(
+            F.max("offset").alias("top"), offsets_as_bits("offset").alias("bits"))
+        self.store.delivered.append(bits.withColumn("group_id", F.lit(self.config.group_id)))
+
+    def _undelivered(self, records: DataFrame) -> DataFrame:
+        """The records whose offsets no batch has delivered."""
+        seen = self._delivered().groupBy(*PARTITION_KEY, "block").agg(F.bitmap_or_agg("bits").alias("bits"))
+        return (records.withColumn("block", block_of("offset")).join(seen, [*PARTITION_KEY, "block"], "left")
+                .where(~in_bits("offset", "bits")).select(*records.columns))
+
+    def _write(self, records: DataFrame, keys: list[str]) -> None:
+        if self.attempts is None:
+            self.attempts = last_attempt(self.spark, self.output_root)
+        self.attempts += 1
+        write_batches(self.handler(records), self.output_root, keys, self.attempts)
+
+    def compact_state(self, most_files: int = 64) -> None:
+        """Compact the state tables that have ``most_files`` files or more; a crash at any point loses nothing."""
+        def unfinished(journal: DataFrame) -> DataFrame:
+            entries = journal_entries(journal)
+            done = entries.where(F.col("status") == RETIRED)
+            self.store.retired.append(done)
+            # The last entry stays too, so that numbering goes on from it.
+            last = done.join(done.groupBy("group_id").agg(F.max("seq").alias("seq")), ["group_id", "seq"], "left_semi")
+            return entries.where(F.col("status") == PENDING).unionByName(last)
+
+        def merged(delivered: DataFrame) -> DataFrame:
+            # What belongs to an unfinished entry is told apart until it is finished.
+            begun = pending_entries(self.store.journal.read()).select("group_id", F.col("seq").alias("first_seq")).distinct()
+            own = delivered.join(begun, ["group_id", "first_seq"], "left_semi")
+            rest = delivered.join(begun, ["group_id", "first_seq"], "left_anti").groupBy("group_id", *PARTITION_KEY, "block").agg(
+                F.max("top").alias("top"), F.bitmap_or_agg("bits").alias("bits"))
+            return own.unionByName(rest.withColumns({"first_seq": F.lit(-1), "last_seq": F.lit(-1)}))
+
+        self.store.delivered.compact(merged, most_files)
+        self.store.journal.compact(unfinished, most_files)
+        self.store.offsets.compact(current_positions, most_files)
+        manifest(self.spark, self.output_root).compact(valid_attempts, most_files)
 
     def ensure_state(self) -> None:
         """Load state once; afterwards this consumer, the group's only writer, keeps it current."""
@@ -173,7 +222,7 @@ class JournaledConsumer:
         for key, t, p, lo, hi in ranges:
             self.journal_seq += 1
             rows.append((self.config.group_id, key, t, p, lo, hi, status, self.journal_seq, now))
-        self.store.journal.append(self.spark.createDataFrame(rows, schemas.JOURNAL))
+        self.store.journal.append_rows(rows)
 
     def _commit(self, ranges: list[tuple], note: str) -> None:
         """Forward-only commit of each partition's largest range end."""
@@ -190,7 +239,7 @@ class JournaledConsumer:
                 self.positions[tp] = end
                 self.seqs[tp] = seq
         if rows:
-            self.store.offsets.append(self.spark.createDataFrame(rows, schemas.OFFSETS))
+            self.store.offsets.append_rows(rows)
 
     # -- start ---------------------------------------------------------------------
 
@@ -209,9 +258,9 @@ class JournaledConsumer:
         if changed:
             self.store.offsets.append(position_changes(resolved, "start"))
         if not self.loaded:
-            top = self._group_journal().agg(F.max("seq")).first()[0]
-            self.journal_seq = int(top or 0)
-            self.loaded = True
+            self._load_journal_seq()
+        # Positions of topics that the group has left are kept as well: they tell which old entries are settled.
+        self._load_positions()
         for r in rows:
             tp = (r["topic"], r["partition"])
             self.positions[tp] = r["start_offset"]
@@ -223,9 +272,9 @@ class JournaledConsumer:
                        for r in rows for tp in [(r["topic"], r["partition"])]}
         new = [(self.config.group_id, *tp, start, self.seqs[tp]) for tp, start in self.starts.items() if before.get(tp) != start]
         if new:
-            self.store.starts.append(self.spark.createDataFrame(new, self.store.starts.schema))
+            self.store.starts.append_rows(new)
         # A policy may send the group back over what it has delivered; it goes on behind that.
-        ends = self._delivered().groupBy(*PARTITION_KEY).agg(F.max("offset")).collect()
+        ends = self._delivered().groupBy(*PARTITION_KEY).agg(F.max("top")).collect()
         self._commit([("", t, p, end, end + 1) for t, p, end in ends if (t, p) in self.starts], "delivered before")
         return resolved
 
@@ -250,8 +299,7 @@ class JournaledConsumer:
         arrived = recs = recs.persist()
         # Below the position: redelivered, or late.
         if arrived.where("slice < 0").take(1):
-            late = arrived.where("slice < 0").join(self._delivered(), [*PARTITION_KEY, "offset"], "left_anti")
-            recs = arrived.where("slice >= 0").unionByName(late.select(*arrived.columns)).persist()
+            recs = arrived.where("slice >= 0").unionByName(self._undelivered(arrived.where("slice < 0"))).persist()
         part_top = recs.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("end"))
         ctl = recs.groupBy(*PARTITION_KEY, "floor", "slice").agg(
             F.min("offset").alias("first"), (F.max("offset") + 1).alias("last")).join(part_top, PARTITION_KEY)
@@ -281,12 +329,14 @@ class JournaledConsumer:
                 keys = {sl: batch_key(self.config.group_id, by_slice[sl], sl < 0) for sl in wave}
                 ranges = [(keys[sl], t, p, a, b) for sl in wave for t, p, a, b in sorted(by_slice[sl])]
                 slice_keys = self.spark.createDataFrame(list(keys.items()), "slice long, batch_key string")
+                begun = self.journal_seq + 1
                 self._append_journal(ranges, PENDING)
                 out = recs.where(F.col("slice").between(lo_slice, hi_slice)).join(F.broadcast(slice_keys), "slice")
-                write_batches(self.handler(out.drop("floor", "slice")), self.output_root, len(wave))
-                self._note_delivered(out)
+                self._write(out.drop("floor", "slice"), list(keys.values()))
+                self._note_delivered(out.withColumns({"first_seq": F.lit(begun), "last_seq": F.lit(begun + len(ranges) - 1)}))
                 self._commit(ranges, "commit")
                 self._append_journal(ranges, RETIRED)
+                self.compact_state()
                 written += len(wave)
             return written
         finally:
@@ -297,7 +347,7 @@ class JournaledConsumer:
     # -- recovery ------------------------------------------------------------------
 
     def pending(self) -> list:
-        cols = ["batch_key", "topic", "partition", "from_offset", "until_offset"]
+        cols = ["batch_key", "topic", "partition", "from_offset", "until_offset", "seq"]
         return pending_entries(self._group_journal()).select(*cols).collect()
 
     def recover(self, records: DataFrame) -> int:
@@ -311,24 +361,26 @@ class JournaledConsumer:
         if not pend:
             return 0
         ranges = [(r["batch_key"], r["topic"], r["partition"], r["from_offset"], r["until_offset"]) for r in pend]
-        rdf = self.spark.createDataFrame(ranges, "batch_key string, topic string, partition int, from_offset long, until_offset long")
+        rdf = self.spark.createDataFrame([tuple(r) for r in pend],
+                                         "batch_key string, topic string, partition int, from_offset long, until_offset long, seq long")
         expired = rdf.join(self.bounds.select(*PARTITION_KEY, "earliest_offset"), PARTITION_KEY).where(
             (F.col("from_offset") < F.col("until_offset")) & (F.col("from_offset") < F.col("earliest_offset"))
         ).take(1)
         if expired:
             raise ExpiredRangeError(f"pending range below the earliest offset: {expired[0].asDict()}")
         rec = prune_to_ranges(records, [r[1:] for r in ranges])
-        hits = join_records_to_ranges(rec, rdf).drop("from_offset", "until_offset").distinct()
+        hits = join_records_to_ranges(rec, rdf).drop("from_offset", "until_offset")
         # The range of a batch of late records also holds what only other batches have delivered.
-        noted, place = self._delivered(), [*PARTITION_KEY, "offset"]
-        own = hits.join(noted, [*place, "batch_key"], "left_semi")
-        hits = hits.join(noted, place, "left_anti").unionByName(own)
-        write_batches(self.handler(hits), self.output_root,
-                      len({r[0] for r in ranges}))
-        self._note_delivered(hits)
+        noted = self._delivered().join(F.broadcast(rdf.select(F.col("seq").alias("first_seq")).distinct()), "first_seq", "left_semi")
+        own = hits.withColumn("block", block_of("offset")).join(noted, [*PARTITION_KEY, "block"]).where(
+            F.col("seq").between(F.col("first_seq"), F.col("last_seq")) & in_bits("offset", "bits"))
+        hits = self._undelivered(hits).unionByName(own.select(*hits.columns)).distinct()
+        keys = sorted({r[0] for r in ranges})
+        self._write(hits.drop("seq").distinct(), keys)
+        self._note_delivered(hits.withColumns({"first_seq": F.col("seq"), "last_seq": F.col("seq")}))
         self._commit(ranges, "recovered")
         self._append_journal(ranges, RETIRED)
-        return len({r[0] for r in ranges})
+        return len(keys)
 
     def retire_committed(self) -> int:
         """Retire pending entries whose end the group already committed past; nothing is replayed."""

@@ -95,3 +95,13 @@ def test_token_digests(spark, sf0001):
         ids = reference.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
         assert r.decoded_sha256 == hashlib.sha256(reference.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
+def test_every_code_point_is_encoded_as_by_the_library():
+    path = tokenizer_file(WORD_MODEL)
+    own, library = bpe(read_tokenizer(path)), Tokenizer.from_file(path)
+    characters = [chr(c) for c in range(0x32400) if not 0xD800 <= c < 0xE000]
+    for form in ("{}", "a{}b", "7{}"):
+        texts = [form.format(c) for c in characters]
+        ids = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert [t for t, i in zip(texts, ids) if np.frombuffer(own.encode(t), np.int32).tolist() != i] == []

@@ -9,7 +9,6 @@ result is exactly what the merges give.
 from __future__ import annotations
 
 import json
-import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from tidemark.llm.common import replaced, replaced_schema, text_slices
 
@@ -68,7 +69,12 @@ class Bpe(dict):
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         if not pattern.endswith(r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"):
             raise ValueError("words must split into letters, single digits and other characters")
+        # White space, letters and lower case of other than ASCII text depend on the Unicode version that the
+        # tokenizer was built with, so its own steps prepare such words.
         self.pattern = regex.compile(pattern)
+        own = Tokenizer.from_str(definition)
+        self.prepared = own.normalizer.normalize_str if own.normalizer else str
+        self.split = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         vocab = model["vocab"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.merged = {(vocab[a], vocab[b]): vocab[a + b] for a, b in merges}
@@ -151,9 +157,10 @@ class Bpe(dict):
                 token = shorter[token]
 
     def __missing__(self, word: str) -> bytes:
-        plain = unicodedata.normalize("NFC", word)
-        # Lower-casing one character at a time leaves out the rule for a final sigma.
-        plain = "".join(map(str.lower, plain)) if "Σ" in plain else plain.lower()
+        if not word.isascii():
+            found = self[word] = b"".join(self.encode_part(part) for part, _ in self.split(self.prepared(word)))
+            return found
+        plain = word.lower()
         # Letters, and letters before one mark, are pre-tokens as they are; only the rest needs the pattern.
         if plain.isalpha():
             found = self.encode_part(plain)

@@ -1,11 +1,14 @@
 """Secret and licence scans against plain Python.  All credentials here are made up."""
 
+import math
+import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
 from tidemark.llm.licenses import FULL_TEXTS, TEMPLATES, with_licenses
-from tidemark.llm.secret_scan import RandomnessScreen, fit_randomness_screen, listed, redacted, secret_spans
+from tidemark.llm.secret_scan import RandomnessScreen, _p_value, fit_randomness_screen, listed, redacted, secret_spans
 
 ASSIGN = re.compile(r'''((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)''')
 PATTERNS = [("assign", ASSIGN, lambda m: len(m[2]) >= 6), ("access", re.compile("AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 20),
@@ -47,6 +50,56 @@ def test_redaction(spark):
     assert [r[0] for r in docs.select(redacted(F.col("text"), spans)).collect()] == ["é [secret] and [secret].", "plain", None]
 
 
+def test_redaction_of_many_overlapping_spans(spark):
+    rnd = random.Random(4)
+    texts = ["".join(rnd.choices("aé😀 ", k=300)) for _ in range(6)]
+    rows = []
+    for text in texts:
+        at = sorted((a, min(300, a + rnd.randint(1, 12))) for a in rnd.choices(range(299), k=rnd.choice([1, 2, 40])))
+        done, parts = 0, []
+        for a, b in at:
+            parts += [text[done:a], "[secret]"] if a >= done else []
+            done = max(done, b)
+        rows.append((text, at, "".join(parts) + text[done:]))
+    df = spark.createDataFrame(rows, "text string, spans array<struct<start:int,end:int>>, expected string")
+    assert df.where(redacted(F.col("text"), F.col("spans")) != F.col("expected")).count() == 0
+
+
+def plain_p_value(token, alphabet):
+    """The battery's verdict on one token by its textbook formulas."""
+    v, k, n = [alphabet.index(c) for c in token], len(alphabet), len(token)
+    tail = lambda z: math.erfc(z / math.sqrt(2)) / 2
+    chi = sum(sum(c * 8 // k == j for c in v) ** 2 for j in range(8)) * 8 / n - n
+    uniform = tail(((chi / 7) ** (1 / 3) - (1 - 2 / 63)) / math.sqrt(2 / 63))
+    high = sum(c >= k / 2 for c in v)
+    runs = 1 + sum((a >= k / 2) != (b >= k / 2) for a, b in zip(v, v[1:]))
+    product = 2 * high * (n - high)
+    spread = product * (product - n) / (n * n * (n - 1))
+    few = 2 * tail(abs(runs - 1 - product / n) / math.sqrt(spread)) if spread > 0 else 0
+    mean = sum(v) / n
+    variance = sum((c - mean) ** 2 for c in v)
+    serial = sum((a - mean) * (b - mean) for a, b in zip(v, v[1:])) / variance if variance else 0
+    related = 2 * tail(abs(serial + 1 / n) * math.sqrt(n)) if variance else 0
+    return min(1, 3 * min(uniform, few, related))
+
+
+def test_randomness_battery_matches_its_formulas_for_any_length(spark):
+    rnd = random.Random(8)
+    hexadecimal, base64 = string.digits + "abcdef", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
+    tokens = [("".join(rnd.choices(a, k=n)), a) for n in (20, 57, 100_000) for a in (hexadecimal, base64)] + [("0" * 30, hexadecimal), ("ab" * 20, hexadecimal)]
+    found = spark.createDataFrame([(t,) for t, _ in tokens], "token string").select(_p_value(F.col("token"))).collect()
+    for (token, alphabet), (value,) in zip(tokens, found):
+        assert abs(value - plain_p_value(token, alphabet)) < 1e-5
+
+
+def test_a_text_with_very_many_matches(spark):
+    text = " ".join(f"token=made{i:06}" for i in range(30_000))
+    spans = secret_spans(F.col("text"), RandomnessScreen())
+    docs = spark.createDataFrame([(text,)], "text string").select("text", F.explode(F.array(spans)).alias("spans"))
+    row = docs.select(F.size("spans").alias("n"), F.get("spans", F.lit(29_999))["end"].alias("end"), redacted(F.col("text"), F.col("spans")).alias("clean")).first()
+    assert (row.n, row.end) == (30_000, len(text)) and row.clean == " ".join(["[secret]"] * 30_000)
+
+
 def test_licenses(spark, odd_docs):
     by_name = dict(TEMPLATES)
     texts = [f"some words here\n{by_name['GPL-3.0-only']}", f"a\n\n{by_name['ISC'].replace(' ', chr(10), 3)}\n\nb", "released under the MIT agreement",

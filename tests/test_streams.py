@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.compare import duck, norm, rows_of, sql_rows
 from tidemark import schemas
 from tidemark.plans import streams
 from tidemark.streaming import monitors
+from tidemark.streaming.unique import add_to_runs
 
 
 def _write_part(spark, rows, folder, name):
@@ -31,6 +33,8 @@ def test_dedupe_stream_is_exactly_once_across_a_restart(spark, sf0001, tmp_path)
     q = monitors.run_dedupe_records(spark.readStream.schema(schemas.RECORDS).option("recursiveFileLookup", "true").parquet(src),
                                     out, cp, {"availableNow": True})
     q.awaitTermination()
+    # The state has a row per block of offsets and not per record.
+    assert 0 < sum(s["numRowsTotal"] for s in q.lastProgress["stateOperators"]) <= 3 * spark.read.parquet(out).select("topic", "partition").distinct().count()
     got = rows_of(spark.read.schema(schemas.RECORDS).parquet(out))
     want = sorted({tuple(r) for r in duck(sf0001).sql("select distinct * from log_records").fetchall()}, key=repr)
     assert got == sorted((tuple(norm(x) for x in r) for r in want), key=repr)
@@ -85,3 +89,17 @@ def test_lag_monitor_goes_on_from_its_table_and_ignores_older_news(spark, sf0001
     q, table = monitors.run_lag_monitor(spark, commits, ends, f"{state}/table", str(tmp_path / "other"), {"availableNow": True})
     q.awaitTermination()
     assert rows_of(table.read()) == first
+
+
+def test_runs_hold_exactly_the_offsets_seen():
+    rnd = np.random.default_rng(1)
+    for _ in range(200):
+        runs, seen = np.array([], np.int64), set()
+        for _ in range(6):
+            offsets = rnd.integers(0, 40, rnd.integers(0, 30))
+            fresh, runs = add_to_runs(runs, offsets)
+            for offset, new in zip(offsets.tolist(), fresh.tolist()):
+                assert new == (offset not in seen)
+                seen.add(offset)
+            assert {o for a, b in runs.reshape(-1, 2).tolist() for o in range(a, b)} == seen
+    assert add_to_runs(np.array([], np.int64), np.arange(10**6))[1].tolist() == [0, 10**6]

@@ -10,6 +10,7 @@ from tidemark.functions.text import byte_length
 from tidemark.schemas import ENTRY_KEY, PARTITION_KEY, POSITION_KEY, RECORD_KEY
 from tidemark.sinks.state import AppendOnlyTable
 from tidemark.streaming.tables import BucketedMergedTable, MergedTable
+from tidemark.streaming.unique import once_per_offset
 
 THROUGHPUT_SCHEMA = "topic string, window_start timestamp, records long, value_bytes long"
 POSITIONS_SCHEMA = "group_id string, topic string, partition int, next_offset long, seq long"
@@ -31,14 +32,14 @@ def _ddl(spark: SparkSession, ddl: str):
 def unique_record_stream(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
     """Each (topic, partition, offset) once.
 
-    Exact de-duplication keeps every record coordinate in the state store.  When the
+    Exact de-duplication keeps the runs of offsets seen (``streaming.unique``).  When the
     source bounds how late a redelivered copy can arrive, pass that bound: copies
-    carry their original timestamp, so de-duplication within a watermark keeps the
-    state bounded.
+    carry their original timestamp, so de-duplication within a watermark then needs
+    no state for older records.
     """
     if redelivery_window:
         return stream.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return stream.dropDuplicates(RECORD_KEY)
+    return once_per_offset(stream)
 
 
 def topic_throughput(stream: DataFrame) -> DataFrame:

@@ -75,6 +75,9 @@ class Bpe(dict):
         own = Tokenizer.from_str(definition)
         self.prepared = own.normalizer.normalize_str if own.normalizer else str
         self.split = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+        # Letters that need no such step: Latin, Greek and Cyrillic ones with the lower case that Python knows too.
+        common = [c for c in map(chr, range(0x530)) if self.prepared(c) == c.lower() != " " and len(self.split(f"a{c.lower()}a")) == 1]
+        self.letters = frozenset(common) - {"Σ"}
         vocab = model["vocab"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.merged = {(vocab[a], vocab[b]): vocab[a + b] for a, b in merges}
@@ -157,17 +160,15 @@ class Bpe(dict):
                 token = shorter[token]
 
     def __missing__(self, word: str) -> bytes:
-        if not word.isascii():
-            found = self[word] = b"".join(self.encode_part(part) for part, _ in self.split(self.prepared(word)))
-            return found
-        plain = word.lower()
         # Letters, and letters before one mark, are pre-tokens as they are; only the rest needs the pattern.
-        if plain.isalpha():
-            found = self.encode_part(plain)
-        elif plain[-1] in ".,;:!?" and plain[:-1].isalpha():
-            found = self.encode_part(plain[:-1]) + self.encode_part(plain[-1])
+        marked = word[-1] in ".,;:!?"
+        body = word[:-1] if marked else word
+        if body.isalpha() and (body.isascii() or self.letters.issuperset(body)):
+            found = self.encode_part(body.lower()) + (self.encode_part(word[-1]) if marked else b"")
+        elif word.isascii():
+            found = b"".join(map(self.encode_part, self.pattern.findall(word.lower())))
         else:
-            found = b"".join(map(self.encode_part, self.pattern.findall(plain)))
+            found = b"".join(self.encode_part(part) for part, _ in self.split(self.prepared(word)))
         self[word] = found
         return found
 

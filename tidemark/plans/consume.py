@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
@@ -18,6 +20,7 @@ from tidemark.operators.ranges import read_offset_ranges
 from tidemark.plans.common import DEFAULT_GROUP, copied_state, tables
 from tidemark.schemas import PARTITION_KEY, RECORD_KEY
 from tidemark.session import new_run_dir
+from tidemark.sinks.fence import FencedError
 from tidemark.sinks.output import print_lines, read_batches, write_batches
 from tidemark.sinks.state import AppendOnlyTable
 from tidemark.sources.tables import LogTables, read_records_stream
@@ -36,8 +39,8 @@ def _consumer(spark: SparkSession, t: LogTables, group_id: str, label: str, stat
     return run, JournaledConsumer(spark, cfg, store, t.bounds(), f"{run}/output", handler=handler)
 
 
-def _stream_journaled(spark: SparkSession, t: LogTables, c: JournaledConsumer, run: str, trigger: dict) -> None:
-    q = c.start_stream(read_records_stream(spark, t.path("log_records")), f"{run}/checkpoint", trigger)
+def _stream_journaled(spark: SparkSession, t: LogTables, c: JournaledConsumer, checkpoint: str, trigger: dict) -> None:
+    q = c.start_stream(read_records_stream(spark, t.path("log_records")), checkpoint, trigger)
     if trigger.get("availableNow"):
         q.awaitTermination()
     else:
@@ -63,7 +66,7 @@ def run_group(spark: SparkSession, tables_dir: str, group_id: str, trigger: dict
     if recover_first:
         c.recover(t.records())
     c.resolve_start(t.groups())
-    _stream_journaled(spark, t, c, run, trigger)
+    _stream_journaled(spark, t, c, f"{run}/checkpoint", trigger)
     if settle:
         c.retire_committed()
     return run, c
@@ -147,6 +150,44 @@ def recover_then_resume(spark: SparkSession, tables_dir: str, group_id: str = DE
     return read_batches(spark, c.output_root, OUTPUT_SCHEMA).select("topic", "partition", "offset", "key", "value")
 
 
+def take_over_group(spark: SparkSession, tables_dir: str, group_id: str, state_dir: str, trigger: dict | None = None,
+                    handler: Handler = text_records) -> JournaledConsumer:
+    """Take a group over from the consumer that has its state in ``state_dir``, running or not, and go on in its place.
+
+    What that one left unfinished is replayed.  The positions it saved hold whatever the
+    group's reset policy.  The stream has a checkpoint of its own, as Spark allows no second
+    query on one in use, so it reads the archive from the beginning and leaves out what was delivered.
+    """
+    t = tables(spark, tables_dir)
+    run, c = _consumer(spark, t, group_id, "take-over", state_dir, handler, own_journal=True)
+    c.load_state()
+    if not c.starts:  # stopped before it had begun anywhere
+        c.resolve_start(t.groups())
+    c.recover(t.records())
+    _stream_journaled(spark, t, c, f"{run}/checkpoint-{c.fence.epoch}", trigger or CATCH_UP)
+    return c
+
+
+def take_over_running_group(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
+    """Redeploy a group: a second consumer takes over while the first is in the middle of a batch; return their output.
+
+    The first one is stopped by its next write to the group's state.
+    """
+    t = tables(spark, tables_dir)
+    run, old = _consumer(spark, t, group_id, "take-over", own_journal=True)
+    old.resolve_start(t.groups())
+    running = old.start_stream(read_records_stream(spark, t.path("log_records")), f"{run}/checkpoint", CATCH_UP)
+    while running.isActive and not old.journal_seq:
+        time.sleep(0.02)
+    new = take_over_group(spark, tables_dir, group_id, run)
+    try:
+        running.awaitTermination()
+    except StreamingQueryException as stopped:
+        if FencedError.__name__ not in str(stopped):
+            raise
+    return read_batches(spark, new.output_root, OUTPUT_SCHEMA).select("topic", "partition", "offset", "key", "value")
+
+
 def recover_pending_batches(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
     """Replay every pending batch of a group by its ranges, commit forward and retire; return the rewritten output."""
     t = tables(spark, tables_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +25,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything directly in ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it is there already.
+
+    Of several processes one succeeds, given a file system whose create without overwriting is
+    exclusive: HDFS, or an object store with conditional writes.
+    """
+    p, fs = _fs(spark, path)
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True
+
+
 def count_files(spark: SparkSession, path: str) -> int:
     """Number of files and folders directly in ``path``."""
     p, fs = _fs(spark, path)

@@ -38,11 +38,13 @@ def last_attempt(spark: SparkSession, root: str) -> int:
     return int(newest.split("-")[0]) if newest else 0
 
 
-def write_batches(df: DataFrame, root: str, keys: list[str] | DataFrame, number: int | None = None) -> None:
+def write_batches(df: DataFrame, root: str, keys: list[str] | DataFrame, number: int | None = None,
+                  valid: AppendOnlyTable | None = None) -> None:
     """Write rows carrying a ``batch_key`` column as the new content of the batches in ``keys``.
 
     A batch of ``keys`` without rows becomes empty.  ``number`` orders the attempts; a writer that
-    goes on for long counts them itself instead of looking up the last one each time.
+    goes on for long counts them itself instead of looking up the last one each time.  ``valid`` is the
+    manifest as its only writer holds it.
 
     Rows are first gathered by batch: a batch is capped per partition, so one task
     holds it comfortably, and each batch becomes one file instead of one per task.
@@ -50,6 +52,7 @@ def write_batches(df: DataFrame, root: str, keys: list[str] | DataFrame, number:
     still written in parallel.
     """
     spark = df.sparkSession
+    valid = valid or manifest(spark, root)
     number = last_attempt(spark, root) + 1 if number is None else number
     # Told apart from an attempt with the same number that never finished.
     attempt = f"{number:012d}-{uuid.uuid4().hex[:8]}"
@@ -57,9 +60,9 @@ def write_batches(df: DataFrame, root: str, keys: list[str] | DataFrame, number:
     tasks = max(1, min(count, spark.sparkContext.defaultParallelism * 4))
     df.repartition(tasks, "batch_key").write.partitionBy("batch_key").parquet(f"{root}/data/attempt={attempt}")
     if isinstance(keys, list):
-        manifest(spark, root).append_rows([(key, attempt) for key in keys])
+        valid.append_rows([(key, attempt) for key in keys])
     else:
-        manifest(spark, root).append(keys.select("batch_key", F.lit(attempt).alias("attempt")).distinct())
+        valid.append(keys.select("batch_key", F.lit(attempt).alias("attempt")).distinct())
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

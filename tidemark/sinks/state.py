@@ -11,7 +11,8 @@ table is never overwritten from a lazy read of itself.
 So a version is a snapshot with a tail of appended files.  A writer that runs for long calls
 ``compact`` after its appends: once the tail has grown, what still matters is written as the next
 snapshot, and a start reads few files however long the writer has run.  This needs a single writer,
-as an append by another one during a compaction would stay behind in the old version.
+as an append by another one during a compaction would stay behind in the old version.  ``StateStore.take_over``
+makes sure of that (``sinks.fence``).
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Str
 
 from tidemark import schemas
 from tidemark.sinks import files
+from tidemark.sinks.fence import Fence
 
 
 class AppendOnlyTable:
@@ -38,6 +40,7 @@ class AppendOnlyTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.fence: Fence | None = None
         self._made: list[int] = []
 
     def _versions(self) -> list[int]:
@@ -65,7 +68,7 @@ class AppendOnlyTable:
 
     def append(self, df: DataFrame, control_rows: bool = True) -> None:
         """Append rows: a few control rows as one small file, anything else from the tasks that hold it."""
-        p = self.current_path() or self._version_path(self._next())
+        p = self._for_append()
         rows = self._conform(df)
         (rows.coalesce(1) if control_rows else rows).write.mode("append").parquet(p)
 
@@ -76,14 +79,20 @@ class AppendOnlyTable:
         table = pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
         data = io.BytesIO()
         pq.write_table(table, data)
-        p = self.current_path()
-        into = p or self._version_path(self._next())
+        into = self._for_append()
         files.write_whole(self.spark, f"{into}/part-{uuid.uuid4().hex}.parquet", data.getvalue())
-        if p is None:
+        if not files.exists(self.spark, f"{into}/_SUCCESS"):
             files.write_text(self.spark, f"{into}/_SUCCESS", "")
 
+    def _for_append(self) -> str:
+        # Looked up before the step is taken: a version that a later writer makes is never appended to.
+        p = self.current_path()
+        new = self._next()
+        return p or self._version_path(new)
+
     def _next(self) -> int:
-        return next(iter(self._versions()), 0) + 1
+        """Number for a new version; under a fence that of the step, so a later writer's versions are newer."""
+        return self.fence.step() if self.fence else next(iter(self._versions()), 0) + 1
 
     def replace(self, df: DataFrame) -> None:
         """Write ``df`` as the next version; readers switch to it when it is complete."""
@@ -129,9 +138,11 @@ class StateStore:
     partition, and which offsets its batches have delivered since, as bitmaps (``functions.bitmaps``).
     A bitmap belongs to the journal rows ``first_seq`` to ``last_seq`` that began its batches; ``top`` is its greatest offset.
     ``retired`` takes the finished entries that leave the journal when it is compacted.
+    One consumer writes to a store at a time: the last one that has called ``take_over``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = root.rstrip("/")
         self.offsets = AppendOnlyTable(spark, f"{self.root}/group_offsets", schemas.OFFSETS)
         self.journal = AppendOnlyTable(spark, f"{self.root}/batch_journal", schemas.JOURNAL)
@@ -139,6 +150,16 @@ class StateStore:
         self.starts = AppendOnlyTable(spark, f"{self.root}/group_starts", STARTS)
         self.delivered = AppendOnlyTable(spark, f"{self.root}/delivered_offsets", DELIVERED)
 
+    def take_over(self, *others: AppendOnlyTable) -> Fence:
+        """Become the only writer of the store and of ``others``; whoever wrote before fails at its next change."""
+        tables = [self.offsets, self.journal, self.retired, self.starts, self.delivered, *others]
+        fence = Fence(self.spark, f"{self.root}/steps", max(v for t in tables for v in [0, *t._versions()]))
+        for t in tables:
+            t.fence = fence
+            if not fence.first and t.current_path():
+                t.replace(t.read().coalesce(4))
+        return fence
+
     def seed(self, offsets: DataFrame, journal: DataFrame) -> StateStore:
         self.offsets.seed(offsets)
         self.journal.seed(journal)

@@ -12,6 +12,9 @@ For every non-empty batch, in this order:
 5. commit positions forward only: a position moves to a range end only if that raises it;
 6. retire the ranges (status 2).
 
+A group has one consumer at a time.  A new one takes the group over, also from one that still runs: from then on
+the old one's output stays invisible, and it fails at its next step (``sinks.fence``).
+
 A crash after step 2 leaves pending entries; ``recover`` replays them by range,
 replaces what these batches had written, commits and retires.
 
@@ -50,8 +53,9 @@ from tidemark.functions.text import decode_utf8
 from tidemark.operators.ranges import prune_to_ranges
 from tidemark.operators.start import UnknownTopicError, position_changes, resolve_start_offsets
 from tidemark.schemas import PARTITION_KEY
+from tidemark.sinks.fence import Fence
 from tidemark.sinks.output import last_attempt, manifest, valid_attempts, write_batches
-from tidemark.sinks.state import StateStore
+from tidemark.sinks.state import AppendOnlyTable, StateStore
 
 Handler = Callable[[DataFrame], DataFrame]
 
@@ -121,7 +125,7 @@ def _now() -> _dt.datetime:
 
 @dataclass
 class JournaledConsumer:
-    """Runs one consumer group's batches under the journal.  One writer per group."""
+    """Runs one consumer group's batches under the journal, as the group's only writer until another takes over."""
 
     spark: SparkSession
     config: GroupConfig
@@ -136,6 +140,8 @@ class JournaledConsumer:
     journal_seq: int = 0
     attempts: int | None = None
     loaded: bool = False
+    fence: Fence | None = None
+    outputs: AppendOnlyTable | None = None
 
     # -- state -------------------------------------------------------------------
 
@@ -145,8 +151,15 @@ class JournaledConsumer:
     def _group_journal(self) -> DataFrame:
         return self.store.journal.read().where(F.col("group_id") == F.lit(self.config.group_id))
 
+    def take_over(self) -> None:
+        """Become the group's writer, once; a consumer that wrote before can change nothing any more."""
+        if self.fence is None:
+            self.outputs = manifest(self.spark, self.output_root)
+            self.fence = self.store.take_over(self.outputs)
+
     def load_state(self) -> None:
-        """Read the group's current positions and journal sequence (control rows only)."""
+        """Take the group over and read its current positions and journal sequence (control rows only)."""
+        self.take_over()
         self._load_positions()
         self.starts = self._stored_starts()
         self._load_journal_seq()
@@ -186,7 +199,7 @@ class JournaledConsumer:
         if self.attempts is None:
             self.attempts = last_attempt(self.spark, self.output_root)
         self.attempts += 1
-        write_batches(self.handler(records), self.output_root, keys, self.attempts)
+        write_batches(self.handler(records), self.output_root, keys, self.attempts, self.outputs)
 
     def compact_state(self, most_files: int = 64) -> None:
         """Compact the state tables that have ``most_files`` files or more; a crash at any point loses nothing."""
@@ -209,7 +222,7 @@ class JournaledConsumer:
         self.store.delivered.compact(merged, most_files)
         self.store.journal.compact(unfinished, most_files)
         self.store.offsets.compact(current_positions, most_files)
-        manifest(self.spark, self.output_root).compact(valid_attempts, most_files)
+        self.outputs.compact(valid_attempts, most_files)
 
     def ensure_state(self) -> None:
         """Load state once; afterwards this consumer, the group's only writer, keeps it current."""
@@ -249,6 +262,7 @@ class JournaledConsumer:
         missing = sorted(set(self.config.topics) - known)
         if missing:
             raise UnknownTopicError(f"group {self.config.group_id!r} subscribes to unknown topics {missing}")
+        self.take_over()
         # ``on_missing`` is for planning starts by hand: a running group skips to the log end instead.
         g = groups.where(F.col("group_id") == F.lit(self.config.group_id)).withColumn("on_missing", F.lit(None).cast("string"))
         # One row per partition of the group's topics: small enough to hold as control rows.

@@ -5,14 +5,15 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.expected import records_from, starts
 from tidemark.plans import consume
 from tidemark.sinks.fence import Fence, FencedError
-from tidemark.sinks.output import read_batches
+from tidemark.sinks.output import LostRowsError, read_batches
 from tidemark.sinks.state import AppendOnlyTable, StateStore
-from tidemark.streaming.consumer import OUTPUT_SCHEMA, GroupConfig, JournaledConsumer
+from tidemark.streaming.consumer import OUTPUT_SCHEMA, GroupConfig, JournaledConsumer, keeps_records, text_records
 
 AT = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
 
@@ -81,3 +82,33 @@ def test_takeover_during_any_change_of_a_batch_loses_and_repeats_nothing(spark,
 def test_redeployed_group_delivers_each_record_once(spark, sf0001):
     out = consume.take_over_running_group(spark, sf0001)
     assert rows_of(out) == records_from(sf0001, starts(sf0001, consume.DEFAULT_GROUP))
+
+
+def test_output_that_lost_records_is_not_committed(spark, tmp_path):
+    """Made-up records go through handlers that lose some, or the batch they belong to."""
+    bounds = spark.createDataFrame([("t", 0, 0, 20, AT)], "topic string, partition int, earliest_offset long, latest_offset long, observed_at timestamp")
+    rows = [(None, str(o).encode(), "t", 0, o, AT, 0) for o in range(20)]
+    records = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestamp_type int")
+    c = JournaledConsumer(spark, GroupConfig("g", ["t"], 10), StateStore(spark, f"{tmp_path}/state"), bounds, f"{tmp_path}/out")
+    c.load_state()
+    c.positions[("t", 0)] = c.starts[("t", 0)] = 0
+
+    def even(batch):
+        return text_records(batch).where("offset % 2 = 0")
+
+    def strayed(batch):
+        return text_records(batch).withColumn("batch_key", F.when(F.col("offset") != 3, F.col("batch_key")))
+
+    def offsets():
+        return sorted(r.offset for r in read_batches(spark, f"{tmp_path}/out", OUTPUT_SCHEMA).collect())
+
+    for handler, message in ((keeps_records(lambda b: even(b)), "20 records became 10"), (strayed, "1 of 20 output rows"),
+                             (keeps_records(lambda b: even(b).limit(0)), "20 records became 0")):
+        c.handler = handler
+        with pytest.raises(LostRowsError, match=message):
+            c.process(records)
+        assert c.pending() and not offsets() and c.positions == {("t", 0): 0}
+    c.handler = even  # filters on purpose
+    assert c.recover(records) == 2
+    assert offsets() == list(range(0, 20, 2)) and not c.pending()

@@ -8,6 +8,7 @@ from tidemark.operators import archive as ops
 from tidemark.operators import sketches
 from tidemark.plans.common import lookback, tables
 from tidemark.session import new_run_dir
+from tidemark.sources.archive_index import ArchiveIndex
 
 DEFAULT_COMPACT_TOPIC = "inventory.snapshot"
 
@@ -91,6 +92,13 @@ def offsets_for_time(spark: SparkSession, tables_dir: str, at=None) -> DataFrame
     return ops.offsets_for_time(t.records(), t.bounds(), at if at is not None else lookback(t))
 
 
+def archive_file_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Which offsets and times each archive file holds per partition; an index in ``index_dir`` is extended by new files only."""
+    index = ArchiveIndex(spark, tables(spark, tables_dir).path("log_records"), index_dir or new_run_dir(spark, "archive-index"))
+    index.extend()
+    return index.read()
+
+
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_distinct_keys(tables(spark, tables_dir).records())
 

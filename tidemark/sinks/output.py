@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,6 +23,10 @@ from tidemark.sinks.state import AppendOnlyTable
 MANIFEST = StructType([StructField("batch_key", StringType()), StructField("attempt", StringType())])
 
 
+class LostRowsError(RuntimeError):
+    """A batch's output does not hold what it should; the batch is not valid and stays pending."""
+
+
 def manifest(spark: SparkSession, root: str) -> AppendOnlyTable:
     """Which attempts wrote which batches of ``root``; a batch's greatest attempt is valid."""
     return AppendOnlyTable(spark, f"{root}/manifest", MANIFEST)
@@ -39,13 +43,16 @@ def last_attempt(spark: SparkSession, root: str) -> int:
 
 
 def write_batches(df: DataFrame, root: str, keys: list[str] | DataFrame, number: int | None = None,
-                  valid: AppendOnlyTable | None = None) -> None:
+                  valid: AppendOnlyTable | None = None, rows: int | None = None) -> None:
     """Write rows carrying a ``batch_key`` column as the new content of the batches in ``keys``.
 
     A batch of ``keys`` without rows becomes empty.  ``number`` orders the attempts; a writer that
     goes on for long counts them itself instead of looking up the last one each time.  ``valid`` is the
     manifest as its only writer holds it.
 
+    The write itself counts its rows.  With a row that belongs to none of the batches, or another number of rows
+    than ``rows``, if that is given, it fails, and the batches stay as they were.
+
     Rows are first gathered by batch: a batch is capped per partition, so one task
     holds it comfortably, and each batch becomes one file instead of one per task.
     The writing tasks are fixed at up to four per core so that many small batch folders are
@@ -58,8 +65,18 @@ def write_batches(df: DataFrame, root: str, keys: list[str] | DataFrame, number:
     attempt = f"{number:012d}-{uuid.uuid4().hex[:8]}"
     count = len(keys) if isinstance(keys, list) else keys.count()
     tasks = max(1, min(count, spark.sparkContext.defaultParallelism * 4))
-    df.repartition(tasks, "batch_key").write.partitionBy("batch_key").parquet(f"{root}/data/attempt={attempt}")
+    gathered = df.repartition(tasks, "batch_key")
+    if isinstance(keys, list):
+        # Counted behind the shuffle, in the writing tasks, so that a repeated earlier stage adds nothing.
+        seen = Observation()
+        gathered = gathered.observe(seen, F.count("*").alias("rows"), F.count_if(F.col("batch_key").isin(keys)).alias("placed"))
+    gathered.write.partitionBy("batch_key").parquet(f"{root}/data/attempt={attempt}")
     if isinstance(keys, list):
+        written, placed = seen.get["rows"], seen.get["placed"]
+        if placed != written:
+            raise LostRowsError(f"{written - placed} of {written} output rows have the batch_key of no batch being written")
+        if rows is not None and written != rows:
+            raise LostRowsError(f"{rows} records became {written} output rows, but the handler is to keep every record")
         valid.append_rows([(key, attempt) for key in keys])
     else:
         valid.append(keys.select("batch_key", F.lit(attempt).alias("attempt")).distinct())

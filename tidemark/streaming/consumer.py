@@ -64,6 +64,13 @@ class ExpiredRangeError(RuntimeError):
     """A pending range starts below the earliest retained offset and cannot be replayed in full."""
 
 
+def keeps_records(handler: Handler) -> Handler:
+    """Declare that a handler returns one row per record: a batch whose output has more or fewer is not committed."""
+    handler.keeps_records = True
+    return handler
+
+
+@keeps_records
 def text_records(batch: DataFrame) -> DataFrame:
     """The default handler: records with key and value as UTF-8 text, keyed by batch."""
     return batch.select(
@@ -195,11 +202,13 @@ class JournaledConsumer:
         return (records.withColumn("block", block_of("offset")).join(seen, [*PARTITION_KEY, "block"], "left")
                 .where(~in_bits("offset", "bits")).select(*records.columns))
 
-    def _write(self, records: DataFrame, keys: list[str]) -> None:
+    def _write(self, records: DataFrame, keys: list[str], count: int) -> None:
+        """Write what the handler makes of ``count`` records as the content of the batches in ``keys``."""
         if self.attempts is None:
             self.attempts = last_attempt(self.spark, self.output_root)
         self.attempts += 1
-        write_batches(self.handler(records), self.output_root, keys, self.attempts, self.outputs)
+        write_batches(self.handler(records), self.output_root, keys, self.attempts, self.outputs,
+                      count if getattr(self.handler, "keeps_records", False) else None)
 
     def compact_state(self, most_files: int = 64) -> None:
         """Compact the state tables that have ``most_files`` files or more; a crash at any point loses nothing."""
@@ -316,10 +325,10 @@ class JournaledConsumer:
             recs = arrived.where("slice >= 0").unionByName(self._undelivered(arrived.where("slice < 0"))).persist()
         part_top = recs.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("end"))
         ctl = recs.groupBy(*PARTITION_KEY, "floor", "slice").agg(
-            F.min("offset").alias("first"), (F.max("offset") + 1).alias("last")).join(part_top, PARTITION_KEY)
+            F.min("offset").alias("first"), (F.max("offset") + 1).alias("last"), F.count("*").alias("records")).join(part_top, PARTITION_KEY)
         # Ranges of late records are tight, so that no two such batches have the same.
         ctl = ctl.select(
-            "slice", *PARTITION_KEY,
+            "slice", *PARTITION_KEY, "records",
             F.when(F.col("slice") < 0, F.col("first")).otherwise(F.col("floor") + F.col("slice") * cap).alias("lo"),
             F.when(F.col("slice") < 0, F.col("last")).otherwise(
                 F.least(F.col("floor") + (F.col("slice") + 1) * cap, F.col("end"))).alias("hi"),
@@ -346,7 +355,7 @@ class JournaledConsumer:
                 begun = self.journal_seq + 1
                 self._append_journal(ranges, PENDING)
                 out = recs.where(F.col("slice").between(lo_slice, hi_slice)).join(F.broadcast(slice_keys), "slice")
-                self._write(out.drop("floor", "slice"), list(keys.values()))
+                self._write(out.drop("floor", "slice"), list(keys.values()), sum(r["records"] for r in rows))
                 self._note_delivered(out.withColumns({"first_seq": F.lit(begun), "last_seq": F.lit(begun + len(ranges) - 1)}))
                 self._commit(ranges, "commit")
                 self._append_journal(ranges, RETIRED)
@@ -390,7 +399,9 @@ class JournaledConsumer:
             F.col("seq").between(F.col("first_seq"), F.col("last_seq")) & in_bits("offset", "bits"))
         hits = self._undelivered(hits).unionByName(own.select(*hits.columns)).distinct()
         keys = sorted({r[0] for r in ranges})
-        self._write(hits.drop("seq").distinct(), keys)
+        replayed = hits.drop("seq").distinct().persist()
+        self._write(replayed, keys, replayed.count())
+        replayed.unpersist()
         self._note_delivered(hits.withColumns({"first_seq": F.col("seq"), "last_seq": F.col("seq")}))
         self._commit(ranges, "recovered")
         self._append_journal(ranges, RETIRED)

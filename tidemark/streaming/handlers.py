@@ -2,7 +2,8 @@
 
 A hook receives one write's records (``key``, ``value`` as bytes, coordinates,
 ``timestamp`` and ``batch_key``) and returns the rows to write; each row must keep
-``batch_key`` so the output lands in its batch's folder.  Hooks return rows
+``batch_key`` so the output lands in its batch's folder, or the batch fails and stays pending.
+A hook marked with ``keeps_records`` also fails if it loses or repeats records; one that filters or aggregates is left unmarked.  Hooks return rows
 instead of causing side effects, because a side effect inside a retried task can
 only be at-least-once, while the batch folder makes the returned rows exactly-once.
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tidemark.functions.text import byte_length, decode_utf8
-from tidemark.streaming.consumer import Handler, text_records
+from tidemark.streaming.consumer import Handler, keeps_records, text_records
 
 
 def per_batch(fn: Callable[[DataFrame], DataFrame]) -> Handler:
@@ -49,6 +50,7 @@ def per_partition(fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> Ha
 def per_record(**columns: Column) -> Handler:
     """Add computed columns to the decoded records, one expression per output column."""
 
+    @keeps_records
     def handler(batch: DataFrame) -> DataFrame:
         out = text_records(batch)
         for name, expr in columns.items():
@@ -82,6 +84,7 @@ def with_dead_letters(accepts: Callable[[bytes], bool] = is_json_object) -> Hand
     def accepted(values: pd.Series) -> pd.Series:
         return values.map(lambda v: v is not None and bool(accepts(bytes(v)))).astype(bool)
 
+    @keeps_records
     def handler(batch: DataFrame) -> DataFrame:
         judged = batch.withColumn("ok", accepted("value"))
         outcome = F.when(F.col("value").isNull(), "deleted").when(F.col("ok"), "accepted").otherwise("rejected")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.operators import archive
 from tidemark.sinks.state import AppendOnlyTable, StateStore
 from tidemark.streaming.consumer import GroupConfig, JournaledConsumer
 
@@ -24,6 +26,22 @@ def place(found: list[str], name: str) -> list[int]:
     return [i for i, step in enumerate(found) if name in step]
 
 
+@pytest.fixture
+def records(spark):
+    """Made-up records, each archived twice: key a is deleted at last, b lives on, and offset 4 is not UTF-8."""
+    rows = [(b"a", b"1", 0), (b"a", b"2", 1), (b"b", None, 2), (b"b", b"3", 3), (b"c", b"\xff", 4), (b"a", None, 5)]
+    return spark.createDataFrame([(k, v, "t", 0, o, AT + datetime.timedelta(seconds=o), 0) for k, v, o in rows] * 2, schemas.RECORDS)
+
+
+def test_payloads_are_not_compared_within_an_input_split(records, capsys):
+    clean, quarantine = archive.utf8_split(records)
+    assert sorted(r.offset for r in clean.collect()) == [0, 1, 2, 3, 5]
+    assert [(r.offset, r.value_hex) for r in quarantine.collect()] == [(4, "ff")]
+    for part in (clean, quarantine):
+        found = steps(part, capsys)
+        assert max(place(found, "Aggregate")) < min(place(found, "Exchange"))
+
+
 def test_recovery_shuffles_records_and_not_their_bitmaps(spark, tmp_path, monkeypatch, capsys):
     """Twenty made-up records whose two batches were begun and never written."""
     bounds = spark.createDataFrame([("t", 0, 0, 20, AT)], schemas.BOUNDS)

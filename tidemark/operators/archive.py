@@ -16,15 +16,21 @@ from tidemark.functions.text import byte_length, decode_utf8, is_valid_utf8, low
 from tidemark.schemas import PARTITION_KEY, RECORD_KEY
 
 
-def unique_records(records: DataFrame) -> DataFrame:
+def unique_records(records: DataFrame, to_files: bool = False) -> DataFrame:
     """One row per (topic, partition, offset); rows sharing these are identical copies.
 
     Because copies are identical, ``distinct`` over any projection that keeps the
     coordinates is the same de-duplication.  It runs as a hash aggregate with every
     column in the key (binary included); project to what a query needs first, such
     as byte lengths and null flags instead of payloads.
+
+    Rows are dealt out by coordinates before any are compared: as copies are few, comparing them
+    within each input split first would hold the whole split in memory and drop next to nothing.
+    They stay in ``spark.sql.shuffle.partitions`` small tasks.  With ``to_files``, for rows that are
+    written as they are, Spark may merge small tasks, so that there are fewer files.
     """
-    return records.distinct()
+    tasks = [] if to_files else [int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))]
+    return records.repartition(*tasks, *RECORD_KEY).distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -185,7 +191,7 @@ def utf8_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     The quarantine carries ``bad_key``, ``bad_value`` and the value's bytes as hex so the
     payload survives any later text handling.
     """
-    rec = unique_records(records)
+    rec = unique_records(records, to_files=True)
     flagged = rec.withColumn("bad_key", ~is_valid_utf8("key")).withColumn("bad_value", ~is_valid_utf8("value"))
     bad = F.col("bad_key") | F.col("bad_value")
     clean = flagged.where(~bad).drop("bad_key", "bad_value")

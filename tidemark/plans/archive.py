@@ -21,7 +21,7 @@ def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the archive with each record once, partitioned by topic, and read it back."""
     out = new_run_dir(spark, "dedupe") + "/log_records"
-    ops.unique_records(tables(spark, tables_dir).records()).write.partitionBy("topic").parquet(out)
+    ops.unique_records(tables(spark, tables_dir).records(), to_files=True).write.partitionBy("topic").parquet(out)
     df = spark.read.parquet(out)
     return df.select("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type")
 

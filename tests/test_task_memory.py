@@ -7,6 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
 from tidemark import schemas
 from tidemark.operators import archive
 from tidemark.sinks.state import AppendOnlyTable, StateStore
@@ -42,6 +43,12 @@ def test_payloads_are_not_compared_within_an_input_split(records, capsys):
         assert max(place(found, "Aggregate")) < min(place(found, "Exchange"))
 
 
+def test_deleted_keys_are_found_without_sorting(spark, records, capsys):
+    out = archive.tombstone_keys(records)
+    assert rows_of(out) == rows_of(spark.createDataFrame([("t", 0, b"a", 5, AT + datetime.timedelta(seconds=5), 2)], out.schema))
+    assert not place(steps(out, capsys), "Sort")
+
+
 def test_recovery_shuffles_records_and_not_their_bitmaps(spark, tmp_path, monkeypatch, capsys):
     """Twenty made-up records whose two batches were begun and never written."""
     bounds = spark.createDataFrame([("t", 0, 0, 20, AT)], schemas.BOUNDS)

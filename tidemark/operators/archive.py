@@ -173,16 +173,14 @@ def tombstone_keys(records: DataFrame) -> DataFrame:
         records.where(F.col("key").isNotNull()).select(
             *RECORD_KEY, "key", "timestamp", F.col("value").isNull().alias("tomb"))
     )
+    # Single values instead of the greatest struct, which would have every task sort its rows.
     per = rec.groupBy("topic", "partition", "key").agg(
-        F.max(F.struct("offset", "timestamp", "tomb")).alias("w"),
+        F.max("offset").alias("deleted_at_offset"),
+        F.max_by("timestamp", "offset").alias("deleted_at"),
         F.count_if(~F.col("tomb")).alias("earlier_values"),
+        F.max_by("tomb", "offset").alias("deleted"),
     )
-    return per.where(F.col("w.tomb")).select(
-        "topic", "partition", "key",
-        F.col("w.offset").alias("deleted_at_offset"),
-        F.col("w.timestamp").alias("deleted_at"),
-        "earlier_values",
-    )
+    return per.where("deleted").drop("deleted")
 
 
 def utf8_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
